@@ -45,6 +45,17 @@ class RegexTokenizer:
         pattern = F.lit(self.pattern)
         return F.transform(col_of(words), lambda w: F.regexp_count(w, pattern))
 
+    def count_space_split(self, text) -> Column:
+        """Token counts of the words of ``split(text, ' ')``, from one pass over the text.
+
+        Every token becomes one marker character and everything but markers and spaces is
+        removed, so each word's length is its token count. Tokens never contain a space,
+        so this equals counting word by word.
+        """
+        marked = F.regexp_replace(col_of(text), self.pattern, "\u0001")
+        kept = F.regexp_replace(marked, "[^\u0001 ]", "")
+        return F.transform(F.split(kept, " "), lambda w: F.length(w))
+
     def encode(self, c) -> Column:
         """Token ids of a string with no special tokens; null gives null."""
         span = self.vocab_size - self.first_id

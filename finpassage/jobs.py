@@ -27,7 +27,7 @@ from finpassage.operators.filters import DEFAULT_KEYWORDS
 from finpassage.operators.filters import keyword_filter as keyword_filter_op
 from finpassage.plans import curation, news_index, sft
 from finpassage.schemas import QA_RECORD_WITH_SPLIT
-from finpassage.session import scratch_path
+from finpassage.session import scratch_path, spread
 from finpassage.sources import news as news_src
 from finpassage.sources import records as rec
 from finpassage.sources.tables import read_table, table_path
@@ -71,7 +71,7 @@ def _docs(spark, d):
 
 def html_to_text(spark: SparkSession, d: str) -> DataFrame:
     """Article bodies as plain text."""
-    return _articles(spark, d).select("id", "updated_at", html_to_text_expr("content").alias("text"))
+    return spread(_articles(spark, d)).select("id", "updated_at", html_to_text_expr("content").alias("text"))
 
 
 def clean_news_text(spark: SparkSession, d: str) -> DataFrame:

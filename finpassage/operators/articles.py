@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from finpassage.functions.text import clean_news_text, content_id, html_to_text
 from finpassage.schemas import FRAME_ELEMENT_RAW, REQUIRED_ARTICLE_FIELDS
+from finpassage.session import spread
 
 # Reject reasons, in the order they are checked.
 MALFORMED = "malformed"
@@ -31,7 +32,7 @@ def parse_frame_elements(frames: DataFrame) -> DataFrame:
     empty frames keep one row with a null ``pos`` so that per-frame metrics can count them.
     """
     arr = F.from_json(F.col("value"), "array<string>")
-    exploded = frames.select(
+    exploded = spread(frames).select(
         "frame_id", "value",
         F.when(arr.isNull(), F.lit(MALFORMED)).when(F.size(arr) == 0, F.lit("empty"))
          .otherwise(F.lit("array")).alias("frame_kind"),
@@ -114,7 +115,7 @@ def article_to_document(articles: DataFrame) -> DataFrame:
     headline = clean_news_text("headline")
     summary = clean_news_text("summary")
     body = clean_news_text(html_to_text("content"))
-    return (articles.where(is_valid_article())
+    return (spread(articles.where(is_valid_article()))
             .select(content_id("content").alias("doc_id"), F.col("id").alias("article_id"), "updated_at",
                     headline.alias("headline"), summary.alias("summary"), body.alias("_body"),
                     "url", "symbols", "author", "created_at")
@@ -125,7 +126,7 @@ def article_to_document(articles: DataFrame) -> DataFrame:
 
 def feed_to_document(feed: DataFrame) -> DataFrame:
     """Sentiment feed items as two-field documents [title, content], both cleaned, no HTML step."""
-    return (feed.select("item_id", content_id("content").alias("doc_id"),
+    return (spread(feed).select("item_id", content_id("content").alias("doc_id"),
                         clean_news_text("title").alias("headline"), clean_news_text("content").alias("_body"),
                         "date")
             .select("item_id", "doc_id", F.array("headline", "_body").alias("text"), "headline", "date"))

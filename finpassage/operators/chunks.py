@@ -51,9 +51,13 @@ def chunk_text_fields(docs: DataFrame, text_col: str = "text", budget: int = DEF
     carried = [c for c in docs.columns if c != text_col]
     fields = docs.select(*carried, F.posexplode(text_col).alias("field_idx", "_field"))
     words = F.split(F.col("_field"), " ")
+    if hasattr(tokenizer, "count_space_split"):
+        weights = tokenizer.count_space_split(F.col("_field"))
+    else:
+        weights = tokenizer.count_words(F.col("_words"))
     with_weights = (fields.where(F.col("_field").isNotNull())
                     .withColumn("_words", words)
-                    .withColumn("_weights", tokenizer.count_words(F.col("_words")))
+                    .withColumn("_weights", weights)
                     .where(F.aggregate("_weights", F.lit(0).cast("bigint"), lambda a, w: a + w) > 0)
                     .withColumn("_starts", _cut_points(F.col("_weights"), budget)))
     exploded = with_weights.select(*carried, "field_idx", "_words", "_weights", "_starts",

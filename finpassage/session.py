@@ -66,3 +66,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint: materialise ``df`` in the shared folder and drop its lineage."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a DataFrame over the cluster before CPU-heavy row work.
+
+    Inputs read from a few small files arrive in fewer partitions than there are cores;
+    those are redistributed round-robin. Inputs that already have enough partitions, as
+    any large table does, are returned unchanged, with no shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
