@@ -1,9 +1,9 @@
 -- near_dedup at 0.40: keep rows whose depth in the similar-earlier-neighbour forest is even
 WITH RECURSIVE p AS (
-  SELECT row_id, list_transform(vector, x -> x::DOUBLE) AS v FROM qa_vectors
+  SELECT row_id, list_transform(vector, lambda x: x::DOUBLE) AS v FROM qa_vectors
   WHERE row_id IN (SELECT row_id FROM qa_records)
-    AND len(vector) = 64 AND list_bool_or(list_transform(vector, x -> x <> 0))
-    AND NOT list_bool_or(list_transform(vector, x -> isnan(x) OR isinf(x)))),
+    AND len(vector) = 64 AND list_bool_or(list_transform(vector, lambda x: x <> 0))
+    AND NOT list_bool_or(list_transform(vector, lambda x: isnan(x) OR isinf(x)))),
 s AS (
   SELECT a.row_id, b.row_id AS nn,
     round(list_dot_product(a.v, b.v) / (sqrt(list_dot_product(a.v, a.v)) * sqrt(list_dot_product(b.v, b.v))), 6) AS score
