@@ -183,6 +183,11 @@ def chunk_dedup(spark: SparkSession, d: str) -> DataFrame:
     return chk.chunk_dedup(chk.build_points(_docs(spark, d)))
 
 
+def chunk_token_profile(spark: SparkSession, d: str) -> DataFrame:
+    """Token profile of the passages an index of every valid article holds, per field."""
+    return chk.chunk_token_profile(chk.indexed_passages(_docs(spark, d)))
+
+
 def embed_chunks(spark: SparkSession, d: str) -> DataFrame:
     """One hashed-feature vector per distinct chunk text."""
     points = chk.resolve_latest(chk.build_points(_docs(spark, d)), "chunk_id", chk.CHUNK_VERSION)
@@ -281,6 +286,12 @@ def approx_near_dedup(spark: SparkSession, d: str) -> DataFrame:
     return kept.select("row_id", "instruction", "input", "output")
 
 
+def search_recall_report(spark: SparkSession, d: str) -> DataFrame:
+    """Recall of approximate search, neighbours and near-dedup (cosine 0.40) against exact."""
+    return nb.recall_report(_qa(spark, d), _vectors(spark, d), read_table(spark, d, "search_queries"), k=5,
+                            threshold=DEDUP_THRESHOLD)
+
+
 # ------------------------------------------------------------------ Q&A curation
 
 def keyword_filter(spark: SparkSession, d: str) -> DataFrame:

@@ -49,19 +49,23 @@ def chunk_text_fields(docs: DataFrame, text_col: str = "text", budget: int = DEF
     ``chunk_idx``, ``chunk_text``, ``n_tokens`` and ``oversize``; other columns are carried.
     """
     carried = [c for c in docs.columns if c != text_col]
-    fields = docs.select(*carried, F.posexplode(text_col).alias("field_idx", "_field"))
+    # Outer explodes with filters on their output: a plain explode makes the optimizer add
+    # a non-empty filter below the explode, which would evaluate the text expressions
+    # feeding it (HTML decoding, token counts) a second time.
+    fields = (docs.select(*carried, F.posexplode_outer(text_col).alias("field_idx", "_field"))
+              .where(F.col("_field").isNotNull()))
     words = F.split(F.col("_field"), " ")
     if hasattr(tokenizer, "count_space_split"):
         weights = tokenizer.count_space_split(F.col("_field"))
     else:
         weights = tokenizer.count_words(F.col("_words"))
-    with_weights = (fields.where(F.col("_field").isNotNull())
-                    .withColumn("_words", words)
+    total = F.aggregate("_weights", F.lit(0).cast("bigint"), lambda a, w: a + w)
+    with_weights = (fields.withColumn("_words", words)
                     .withColumn("_weights", weights)
-                    .where(F.aggregate("_weights", F.lit(0).cast("bigint"), lambda a, w: a + w) > 0)
-                    .withColumn("_starts", _cut_points(F.col("_weights"), budget)))
-    exploded = with_weights.select(*carried, "field_idx", "_words", "_weights", "_starts",
-                                   F.posexplode("_starts").alias("chunk_idx", "_start"))
+                    .withColumn("_starts", F.when(total > 0, _cut_points(F.col("_weights"), budget))))
+    exploded = (with_weights.select(*carried, "field_idx", "_words", "_weights", "_starts",
+                                    F.posexplode_outer("_starts").alias("chunk_idx", "_start"))
+                .where(F.col("_start").isNotNull()))
     end = F.coalesce(F.try_element_at(F.col("_starts"), F.col("chunk_idx") + 2), F.size("_words"))
     length = end - F.col("_start")
     n_tokens = F.aggregate(F.slice("_weights", F.col("_start") + 1, length), F.lit(0), lambda a, w: a + w)
@@ -111,3 +115,39 @@ def chunk_dedup(points: DataFrame) -> DataFrame:
     """One row per chunk_id, the greatest (updated_at, article_id, field_idx, chunk_idx) winning."""
     rows = points.select("chunk_id", "article_id", "updated_at", "field_idx", "chunk_idx", "text")
     return resolve_latest(rows, "chunk_id", CHUNK_VERSION, count_col="copies")
+
+
+# Names of the article document fields, by position in the document's text array.
+ARTICLE_FIELDS = ("headline", "summary", "body")
+
+
+def chunk_token_profile(chunks: DataFrame, fields=ARTICLE_FIELDS, budget: int = DEFAULT_BUDGET) -> DataFrame:
+    """Token profile of passages per document field, to tune the passage budget.
+
+    ``chunks`` holds one row per passage with ``field_idx``, ``n_tokens`` and ``oversize``.
+    Per field: passages, mean tokens (rounded half to even), min, max, exact quartiles,
+    oversize passages, passages filling more than nine tenths of the budget, and the mean
+    share of the budget used. One partial aggregate per task and field is shuffled; the
+    quartile state is a map of distinct token counts, bounded by the budget, not by rows.
+    """
+    names = F.element_at(F.array(*[F.lit(f) for f in fields]), F.col("field_idx") + 1)
+    qs = F.percentile("n_tokens", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+    stats = chunks.groupBy("field_idx").agg(
+        F.count(F.lit(1)).alias("passages"),
+        F.bround(F.avg("n_tokens"), 0).cast("bigint").alias("mean"),
+        F.min("n_tokens").cast("int").alias("min"), F.max("n_tokens").cast("int").alias("max"),
+        qs.alias("_q"),
+        F.count_if(F.col("oversize")).alias("oversize"),
+        F.count_if(F.col("n_tokens") * 10 > budget * 9).alias("near_budget"),
+        F.avg(F.col("n_tokens") / F.lit(budget)).alias("budget_share"))
+    return stats.select(names.alias("field"), "passages", "mean", "min", "max",
+                        F.col("_q")[0].cast("double").alias("p25"), F.col("_q")[1].cast("double").alias("p50"),
+                        F.col("_q")[2].cast("double").alias("p75"), "oversize", "near_budget", "budget_share")
+
+
+def indexed_passages(docs: DataFrame, budget: int = DEFAULT_BUDGET, tokenizer=DEFAULT_TOKENIZER) -> DataFrame:
+    """The passages a backfill of ``docs`` would index: one per chunk text, the latest
+    version winning, with its field, token count and oversize flag."""
+    chunks = chunk_documents(docs, budget, tokenizer).withColumn("chunk_id", content_id("text"))
+    rows = chunks.select("chunk_id", "article_id", "updated_at", "field_idx", "chunk_idx", "n_tokens", "oversize")
+    return resolve_latest(rows, "chunk_id", CHUNK_VERSION)
