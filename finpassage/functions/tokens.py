@@ -82,12 +82,10 @@ class SentencePieceTokenizer:
         @pandas_udf(ArrayType(IntegerType()))
         def _encode(texts: pd.Series) -> pd.Series:
             sp = _load_sentencepiece(path)
-            mask = texts.notna()
-            out = pd.Series([None] * len(texts), index=texts.index, dtype=object)
-            if mask.any():
-                ids = sp.encode(texts[mask].tolist())
-                out[mask] = [np.asarray(x, dtype=np.int32) for x in ids]
-            return out
+            present = texts.notna().tolist()
+            encoded = iter(sp.encode(texts[texts.notna()].tolist()) if any(present) else [])
+            return pd.Series([np.asarray(next(encoded), dtype=np.int32) if p else None for p in present],
+                             index=texts.index, dtype=object)
 
         @pandas_udf(ArrayType(IntegerType()))
         def _count_words(words: pd.Series) -> pd.Series:
