@@ -163,3 +163,32 @@ def test_sentiment_files_skip_broken_file(spark, tmp_out):
     from finpassage.sources.news import read_sentiment_files
     got = sorted((r.item_id, r.polarity) for r in read_sentiment_files(spark, root).collect())
     assert got == [(1, 0.0), (2, None)]
+
+
+def test_reads_after_compaction_equal_resolving_every_batch(spark, tmp_out):
+    path = os.path.join(tmp_out, "points")
+    schema = "point_id BIGINT, vector ARRAY<FLOAT>, version INT, note STRING"
+
+    def batch(rows):
+        return spark.createDataFrame(rows, schema)
+
+    writes = [
+        ("a", 1, [(1, [1.0, 0.0], 5, "a1"), (2, [0.0, 1.0], 5, "a2"), (3, [1.0, 1.0], 5, "a3")]),
+        ("a", 2, [(2, [0.0, 2.0], 7, "b2"), (4, [2.0, 0.0], 1, "b4")]),
+        # compaction here
+        ("a", 3, [(1, [3.0, 0.0], 4, "c1-older"), (3, [0.0, 3.0], 9, "c3-newer"), (5, [1.0, 2.0], 1, "c5")]),
+        ("b", 1, [(4, [4.0, 0.0], 1, "d4-same-version-later-write")]),
+        # compaction here
+        ("b", 2, [(5, [5.0, 0.0], 2, "e5")]),
+    ]
+    expected = {}
+    for i, (run, number, rows) in enumerate(writes):
+        vector_table.upsert_points(batch(rows), path, run, number, 2, "point_id")
+        for pid, vec, version, note in rows:
+            old = expected.get(pid)
+            if old is None or (version, run, number) >= old[0]:
+                expected[pid] = ((version, run, number), note)
+        if i in (1, 3):
+            vector_table.compact(spark, path, ["version"])
+        got = {r.point_id: r.note for r in vector_table.read_points(spark, path, ["version"]).collect()}
+        assert got == {pid: note for pid, (_, note) in expected.items()}
