@@ -416,7 +416,7 @@ def dataset_publish(spark: SparkSession, d: str) -> DataFrame:
 # ------------------------------------------------------------------ streams
 
 def _frame_stream(spark, d, max_files=None):
-    return live.read_frame_stream(spark, d, max_files_per_trigger=max_files, glob="news_frames.parquet")
+    return live.read_frame_table_stream(spark, table_path(d, "news_frames"), max_files_per_trigger=max_files)
 
 
 def news_stream_scan(spark: SparkSession, d: str) -> DataFrame:

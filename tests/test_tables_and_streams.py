@@ -192,3 +192,15 @@ def test_reads_after_compaction_equal_resolving_every_batch(spark, tmp_out):
             vector_table.compact(spark, path, ["version"])
         got = {r.point_id: r.note for r in vector_table.read_points(spark, path, ["version"]).collect()}
         assert got == {pid: note for pid, (_, note) in expected.items()}
+
+
+def test_live_index_reads_a_frame_table_stored_as_a_folder(spark, small_tables, tmp_out):
+    from finpassage import jobs
+
+    folder_tables = os.path.join(tmp_out, "tables")
+    frames = read_table(spark, small_tables, "news_frames")
+    frames.repartition(3).write.parquet(table_path(folder_tables, "news_frames"))
+    from_file = _rows(jobs.stream_index(spark, small_tables))
+    from_folder = _rows(jobs.stream_index(spark, folder_tables))
+    assert len(from_file) > 0
+    assert from_folder == from_file
