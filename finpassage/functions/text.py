@@ -16,11 +16,12 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
 # Characters stripped from the ends of a string: the Unicode White_Space property plus the
-# separators U+001C..U+001F (the set Python's str.strip removes).
-WHITESPACE_CLASS = (
-    "\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x85\\xA0\\u1680\\u2000-\\u200A\\u2028\\u2029\\u202F\\u205F\\u3000"
+# separators U+001C..U+001F (the set Python's str.strip removes), in code point order.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
-_STRIP_PATTERN = f"^[{WHITESPACE_CLASS}]+|[{WHITESPACE_CLASS}]+$"
 
 # Elements that split text into separate pieces.
 BLOCK_TAGS = (
@@ -42,8 +43,12 @@ def col_of(c) -> Column:
 
 
 def strip_whitespace(c) -> Column:
-    """Remove leading and trailing white space, like Python's ``str.strip()``."""
-    return F.regexp_replace(col_of(c), _STRIP_PATTERN, "")
+    """Remove leading and trailing white space, like Python's ``str.strip()``.
+
+    ``btrim`` with an explicit character set: Spark's ``trim`` removes spaces only, and a
+    regular expression is several times slower on long texts.
+    """
+    return F.btrim(col_of(c), F.lit(WHITESPACE_CHARS))
 
 
 @pandas_udf(StringType())
