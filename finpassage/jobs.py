@@ -25,7 +25,7 @@ from finpassage.operators import training as train
 from finpassage.operators.embed import embed
 from finpassage.operators.filters import DEFAULT_KEYWORDS
 from finpassage.operators.filters import keyword_filter as keyword_filter_op
-from finpassage.plans import curation, news_index, sft
+from finpassage.plans import curation, news_index
 from finpassage.schemas import QA_RECORD_WITH_SPLIT
 from finpassage.session import scratch_path, spread
 from finpassage.sources import news as news_src
