@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from finpassage.functions.tokens import DEFAULT_TOKENIZER
 from finpassage.operators.filters import DEFAULT_KEYWORDS, keyword_filter
-from finpassage.operators.neighbors import near_dedup
+from finpassage.operators.neighbors import approx_near_dedup, near_dedup
 from finpassage.operators.ordering import top_k_by_tokens, train_test_split
 from finpassage.operators.profile import token_budget_filter, token_counts, token_stats
 from finpassage.session import cut_lineage
@@ -35,13 +35,21 @@ class CurationResult:
 
 def curate_qa(records: DataFrame, vectors: DataFrame, keywords=DEFAULT_KEYWORDS, limit: int = 512,
               threshold: float = 0.95, k: int = 2500, test_share: float = 0.2, seed: int = 42,
-              tokenizer=DEFAULT_TOKENIZER) -> CurationResult:
-    """Run the curation steps in order and keep every stage for the reports."""
+              tokenizer=DEFAULT_TOKENIZER, approximate_dedup: bool = False) -> CurationResult:
+    """Run the curation steps in order and keep every stage for the reports.
+
+    The exact near-duplicate search is quadratic in the rows that pass the token cap;
+    ``approximate_dedup`` switches to the cell-based search for large corpora, whose
+    neighbour recall is logged.
+    """
     base = records.select("row_id", "instruction", "input", "output")
     counted = cut_lineage(token_counts(base, tokenizer))
     filtered = keyword_filter(counted, keywords)
     capped = cut_lineage(token_budget_filter(filtered, limit))
-    deduped = cut_lineage(near_dedup(capped, vectors, threshold))
+    if approximate_dedup:
+        deduped = cut_lineage(approx_near_dedup(capped, vectors, threshold)[0])
+    else:
+        deduped = cut_lineage(near_dedup(capped, vectors, threshold))
     top = top_k_by_tokens(deduped, k).drop("rank")
     curated = cut_lineage(train_test_split(top, test_share, seed)).select(*CURATED_COLUMNS)
     return CurationResult(counted, filtered, capped, deduped, top, curated)
