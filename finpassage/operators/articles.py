@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from finpassage.functions.text import clean_news_text, content_id, html_to_text
 from finpassage.schemas import FRAME_ELEMENT_RAW, REQUIRED_ARTICLE_FIELDS
-from finpassage.session import spread
+from finpassage.session import cut_lineage, spread
 
 # Reject reasons, in the order they are checked.
 MALFORMED = "malformed"
@@ -159,9 +159,10 @@ def symbol_subscription(articles: DataFrame, subscription="*", symbol_col: str =
     """Articles sharing an exact symbol with the subscription; '*' keeps every row.
 
     ``subscription`` is '*', a list of symbols or a DataFrame with a ``symbol`` column.
-    A subscription of checked, bounded size becomes one ``arrays_overlap`` filter; a
-    larger one is matched with an equi-join on exploded symbols, so no side is broadcast
-    without a bound and no pairs are formed.
+    A subscription of checked, bounded size becomes one ``arrays_overlap`` filter. A larger
+    one is first cut to the symbols that occur in the articles, which is usually small
+    enough for the same filter; only beyond that are rows matched by an equi-join on
+    their exploded symbols. No side is broadcast without a bound and no pairs are formed.
     """
     if isinstance(subscription, str):
         if subscription == "*":
@@ -174,6 +175,10 @@ def symbol_subscription(articles: DataFrame, subscription="*", symbol_col: str =
             subscription = [r["symbol"] for r in bounded]
         else:
             return _subscription_by_join(articles, symbols_df)
+    return _subscription_inline(articles, subscription)
+
+
+def _subscription_inline(articles: DataFrame, subscription) -> DataFrame:
     symbols = sorted(set(s for s in subscription if s is not None))
     if "*" in symbols:
         return articles
@@ -184,7 +189,13 @@ def symbol_subscription(articles: DataFrame, subscription="*", symbol_col: str =
 
 
 def _subscription_by_join(articles: DataFrame, symbols_df: DataFrame) -> DataFrame:
-    keyed = articles.withColumn("_row", F.monotonically_increasing_id())
+    present = (articles.select(F.explode("symbols").alias("symbol")).distinct()
+               .join(symbols_df, "symbol", "left_semi"))
+    bounded = present.limit(MAX_INLINE_SYMBOLS + 1).collect()
+    if len(bounded) <= MAX_INLINE_SYMBOLS:
+        return _subscription_inline(articles, [r["symbol"] for r in bounded])
+    # Row ids are fixed by a checkpoint, so both uses of them see the same numbering.
+    keyed = cut_lineage(articles.withColumn("_row", F.monotonically_increasing_id()))
     hits = (keyed.select("_row", F.explode("symbols").alias("symbol"))
             .join(symbols_df, "symbol", "left_semi").select("_row").distinct())
     return keyed.join(hits, "_row", "left_semi").drop("_row")
