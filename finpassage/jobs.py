@@ -265,7 +265,7 @@ def vector_search(spark: SparkSession, d: str) -> DataFrame:
 
 
 def approx_vector_search(spark: SparkSession, d: str) -> DataFrame:
-    """Bucketed top-5 search of the probe queries over the Q&A vectors."""
+    """Cell-index top-5 search of the probe queries over the Q&A vectors."""
     return nb.approx_vector_search(_vectors(spark, d), read_table(spark, d, "search_queries"), k=5)
 
 
@@ -281,7 +281,7 @@ def near_dedup(spark: SparkSession, d: str) -> DataFrame:
 
 
 def approx_near_dedup(spark: SparkSession, d: str) -> DataFrame:
-    """Bucketed near-duplicate removal at cosine 0.40; logs neighbour recall."""
+    """Cell-based near-duplicate removal at cosine 0.40; logs neighbour recall."""
     kept, _report = nb.approx_near_dedup(_qa(spark, d), _vectors(spark, d), DEDUP_THRESHOLD)
     return kept.select("row_id", "instruction", "input", "output")
 
