@@ -151,8 +151,10 @@ def lookback_filter(articles: DataFrame, as_of: dt.datetime | str | None = None,
     return articles.where(F.col(column).between(start, end))
 
 
-# Subscriptions up to this many symbols are compiled into the filter expression.
-MAX_INLINE_SYMBOLS = 100_000
+# Subscriptions up to this many symbols are compiled into the filter expression. Building
+# and planning a filter over 10,000 literal symbols took about 6 s, over 100,000 about a
+# minute; larger subscriptions are matched by a join.
+MAX_INLINE_SYMBOLS = 10_000
 
 
 def symbol_subscription(articles: DataFrame, subscription="*", symbol_col: str = "symbol") -> DataFrame:
