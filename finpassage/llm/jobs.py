@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finpassage.llm import language, quality, toxicity
+from finpassage.functions.tokens import RegexTokenizer
+from finpassage.llm import contamination, language, packing, quality, topk, toxicity
 from finpassage.llm.labelled import in_fold
 from finpassage.sources.tables import read_table
 
@@ -34,3 +35,20 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     model = toxicity.train(docs, read_table(spark, tables_dir, "labels"))
     return toxicity.score(docs, model).select("doc_id", in_fold("doc_id", 5, 0).alias("held_out"), "score", "predicted")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 5 best matches of every 50th vector among all others, by integer inner product."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return topk.top_k(vectors, vectors.where("vec_id % 50 = 0"), topk.scaled_integers("embedding"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document, cut into context windows, and the training batch of each piece."""
+    return packing.pack(read_table(spark, tables_dir, "documents"), RegexTokenizer().count("text"))
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold passages of the benchmark, with the items."""
+    return contamination.contaminated(read_table(spark, tables_dir, "documents"),
+                                      read_table(spark, tables_dir, "benchmark"))
