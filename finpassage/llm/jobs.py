@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finpassage.functions.tokens import RegexTokenizer
-from finpassage.llm import contamination, language, packing, quality, topk, toxicity
+from finpassage.llm import (contamination, language, near_duplicates, packing, passages, quality, substrings, topk,
+                            toxicity)
 from finpassage.llm.labelled import in_fold
 from finpassage.sources.tables import read_table
 
@@ -52,3 +53,18 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold passages of the benchmark, with the items."""
     return contamination.contaminated(read_table(spark, tables_dir, "documents"),
                                       read_table(spark, tables_dir, "benchmark"))
+
+
+def repeated_substrings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings of earlier documents."""
+    return substrings.remove_repeats(read_table(spark, tables_dir, "documents")).drop("kept_text")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the 35-word passages that occur more than once."""
+    return passages.remove_repeats(read_table(spark, tables_dir, "documents")).drop("kept_text")
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies, by word pairs, that every document belongs to."""
+    return near_duplicates.near_duplicates(read_table(spark, tables_dir, "documents"), size=2)
