@@ -8,6 +8,7 @@ repeated payloads once: later copies become revisit records that refer to the fi
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import io
 import re
@@ -124,7 +125,7 @@ def to_warc(arc: ArcRecord, key: object, first: object = None) -> bytes:
 
 
 def convert(records: DataFrame, folder: str, key_col: str = "record_key") -> None:
-    """Write ARC records as WARC files into a new folder.
+    """Write ARC records as gzipped WARC files into a new folder.
 
     ``records`` has a key, the ARC ``version`` and the raw ``record``. Among records with
     equal payloads of at least ``LEAST_REVISIT_BYTES``, the one with the smallest key keeps
@@ -165,11 +166,11 @@ def convert(records: DataFrame, folder: str, key_col: str = "record_key") -> Non
 
     # The text writer stores the bytes as they are and ends each record with the last line feed.
     (rows.join(revisits, "key", "left").mapInArrow(write, "warc binary").select(F.col("warc").cast("string"))
-     .write.option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder))
+     .write.option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder, compression="gzip"))
 
 
 def read_warc(spark: SparkSession, folder: str, with_payload: bool = True) -> DataFrame:
-    """The records of WARC files: headers as a map, digest and length of the payload, and the payload.
+    """The records of gzipped WARC files: headers as a map, digest and length of the payload, and the payload.
 
     Digest and length are computed from the payload read; for a revisit, which has none,
     they are those its header declares. A record that is cut short is an error.
@@ -177,7 +178,7 @@ def read_warc(spark: SparkSession, folder: str, with_payload: bool = True) -> Da
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content in batch.column("content"):
-                stream, rows = io.BytesIO(content.as_py()), []
+                stream, rows = io.BytesIO(gzip.decompress(content.as_py())), []
                 while line := stream.readline():
                     if not line.startswith(b"WARC/"):
                         raise ValueError(f"not a WARC record: {line[:200]!r}")
