@@ -68,14 +68,14 @@ def fit(texts: list[set[str]], labels: np.ndarray, identity_terms: tuple[str, ..
     n = len(texts)
     if not n:
         return ToxicityModel()
-    texts = [with_stems(words) for words in texts]
-    seen = Counter(word for words in texts for word in words)
+    seen = Counter(word for words in texts for word in with_stems(words))
     terms = [t for t in identity_terms if seen[t]]
-    vocabulary = sorted(w for w, k in seen.items() if k >= min_texts or w in terms)
+    seen = {w: k for w, k in seen.items() if k >= min_texts or w in terms}
+    vocabulary = sorted(seen)
     number = {w: i for i, w in enumerate(vocabulary)}
     rows, cols = [], []
     for i, words in enumerate(texts):
-        known = [number[w] for w in words if w in number]
+        known = [number[w] for w in with_stems(words) if w in number]
         rows.append(np.full(len(known), i))
         cols.append(np.array(known, dtype=np.int64))
     row, col = np.concatenate(rows), np.concatenate(cols)
@@ -104,7 +104,7 @@ def fit(texts: list[set[str]], labels: np.ndarray, identity_terms: tuple[str, ..
 
 
 def train(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", folds: int = 5, held_out: int = 0,
-          max_rows: int = 8_000, id_col: str = "doc_id", text_col: str = "text",
+          max_rows: int = 6_000, id_col: str = "doc_id", text_col: str = "text",
           identity_terms: tuple[str, ...] = IDENTITY_TERMS) -> ToxicityModel:
     """Fit on up to ``max_rows`` labelled documents outside the held-out fold.
 
