@@ -47,13 +47,23 @@ class Segments:
     spread: np.ndarray
 
 
+def _sliding_argmin(hashes: np.ndarray, width: int) -> np.ndarray:
+    """Place of the smallest of every ``width`` hashes in a row, by their upper 40 bits; the first if equal."""
+    places = np.uint64((1 << 24) - 1)
+    least, covered = (hashes & ~places) | np.arange(len(hashes), dtype=np.uint64), 1
+    while covered < width:
+        step = min(covered, width - covered)
+        least = np.minimum(least[:-step], least[step:])
+        covered += step
+    return (least & places).astype(np.int64)
+
+
 def segments(values: np.ndarray, window: int, gram: int) -> Iterator[tuple[Segments, Stretches, int]]:
     """Segments of a sequence piece by piece, with the piece's hashes and its offset."""
     for offset in range(0, len(values) - window + 1, PIECE):
         piece = Stretches(values[offset:offset + PIECE + window - 1])
         grams = piece.grams(gram)
-        wide = np.lib.stride_tricks.sliding_window_view(grams, window - gram + 1)
-        anchor = wide.argmin(axis=1) + np.arange(len(wide))
+        anchor = _sliding_argmin(grams, window - gram + 1)
         start = np.flatnonzero(np.diff(anchor, prepend=-1))
         size = np.diff(start, append=len(anchor))
         hashes = grams[anchor[start]]
@@ -105,7 +115,7 @@ def block_rows(keys: np.ndarray, spread: np.ndarray, owners: np.ndarray, starts:
         if len(keys[chosen]):
             yield _row(own, kind, keys[chosen], owners[chosen])
     bucket = ((spread[onward] >> HALF) * np.uint64(buckets) >> HALF).astype(np.int64)
-    order = np.argsort(bucket, kind="stable")
+    order = np.lexsort((owners[onward], bucket))  # runs of one owner compress to almost nothing
     bucket, keys, owners = bucket[order], keys[onward][order], owners[onward][order]
     edges = np.flatnonzero(np.diff(bucket, prepend=-1))
     for a, b in zip(edges, [*edges[1:], len(bucket)]):

@@ -31,6 +31,25 @@ def _byte_values(data: bytes) -> np.ndarray:
     return BYTE_VALUES[np.frombuffer(data, dtype=np.uint8)]
 
 
+def _pack(texts: DataFrame) -> DataFrame:
+    """Texts compressed one by one, which makes them half as large to shuffle as Spark's own codec does."""
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data = [text.as_py().encode("utf-8", "replace") for text in batch.column("text")]
+            packed = [pa.compress(text, codec="zstd", asbytes=True) for text in data]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), pa.array([len(text) for text in data], pa.int64()), pa.array(packed, pa.binary()),
+                 batch.column("carried")], ["id", "n_bytes", "packed", "carried"])
+
+    carried = texts.schema["carried"].dataType.simpleString()
+    return texts.mapInArrow(compress, f"id long, n_bytes long, packed binary, carried {carried}")
+
+
+def _unpack(batch: pa.RecordBatch) -> Iterator[bytes]:
+    for size, packed in zip(batch.column("n_bytes").to_pylist(), batch.column("packed")):
+        yield pa.decompress(packed.as_py(), decompressed_size=size, codec="zstd", asbytes=True) if size else b""
+
+
 def _array_rows(pieces: list[tuple[int, bytes, np.ndarray]], length: int, buckets: int) -> Iterator[pa.RecordBatch]:
     """Repeats among pieces of text (owner, bytes, hashes of its windows) by their suffix array."""
     text = np.frombuffer(b"".join(data for _, data, _ in pieces), dtype=np.uint8)
@@ -66,11 +85,12 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     first = cut_lineage(repeats.per_document(
         repeats.shared_segments(named, _byte_values, length, GRAM, False, buckets)))
 
+    packed = _pack(texts)
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces, size = [], 0
         for batch in batches:
-            for owner, text, opened in zip(batch.column("id").to_pylist(), batch.column("text"), batch.column("open")):
-                data = text.as_py().encode("utf-8", "replace")
+            for owner, data, opened in zip(batch.column("id").to_pylist(), _unpack(batch), batch.column("open")):
                 for at, keys in repeats.opened_windows(_byte_values(data), length, GRAM, repeats.as_keys(opened.as_py())):
                     edges = np.flatnonzero(np.diff(at, prepend=-2) != 1)
                     for a, b in zip(edges.tolist(), [*edges[1:].tolist(), len(at)]):
@@ -83,14 +103,13 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             yield from _array_rows(pieces, length, buckets)
 
     parted = first.where(F.exists("open", lambda keys: F.length(keys) > 0)).select("id", "open")
-    windows = repeats.meet(named.join(parted, "id").mapInArrow(compare, repeats.ROWS), False, False)
+    windows = repeats.meet(packed.where("id is not null").join(parted, "id").mapInArrow(compare, repeats.ROWS), False, False)
     single = windows.groupBy("id").agg(F.collect_list("shared").alias("single"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text, shared, one in zip(*(batch.column(name) for name in ("text", "shared", "single"))):
-                data = text.as_py().encode("utf-8", "replace")
+            for data, shared, one in zip(_unpack(batch), batch.column("shared"), batch.column("single")):
                 whole, windows = repeats.as_keys(shared.as_py()), repeats.as_keys(one.as_py())
                 kept, removed, spans = data, 0, 0
                 if len(whole) or len(windows):
@@ -105,7 +124,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 ["id", "n_bytes", "n_removed", "n_spans", "kept_text", "kept_sha256", "carried"])
 
     found = first.select("id", "shared").join(single, "id", "left")
-    result = texts.join(found, "id", "left").mapInArrow(cut, (
+    result = packed.join(found, "id", "left").mapInArrow(cut, (
         "id long, n_bytes long, n_removed long, n_spans long, kept_text string, kept_sha256 string, "
         f"carried {texts.schema['carried'].dataType.simpleString()}")).withColumnRenamed("id", id_col)
     return result if carry else result.drop("carried")

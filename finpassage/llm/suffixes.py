@@ -18,6 +18,23 @@ def _eight_bytes(text: np.ndarray, depth: int) -> np.ndarray:
     return padded
 
 
+def _sorted_directly(starts: np.ndarray, key: np.ndarray, depth: int) -> np.ndarray:
+    """Suffixes in order of their first ``depth`` bytes, 8 at a time; only ties are looked at again."""
+    order = starts[np.argsort(key[starts], kind="stable")]
+    new = np.append(True, np.diff(key[order]) != 0)[:len(order)]
+    for at in range(8, depth + 8, 8):
+        tied = ~new
+        tied[:-1] |= ~new[1:]
+        among = np.flatnonzero(tied)
+        if not len(among):
+            break
+        group, word = np.cumsum(new)[among], key[order[among] + at]
+        resolved = np.lexsort((word, group))
+        order[among], word = order[among][resolved], word[resolved]
+        new[among] |= np.append(True, np.diff(word) != 0) | np.append(True, np.diff(group) != 0)
+    return order
+
+
 def suffix_array(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Start positions of all suffixes, sorted by at least their first ``depth`` bytes, and whether
     each has ``depth`` bytes in common with the one before it."""
@@ -32,8 +49,7 @@ def suffix_array(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     following = np.searchsorted(changes, np.arange(n))
     rises = np.append(step[changes], -1)[following] > 0
 
-    direct = np.flatnonzero(rises)
-    direct = direct[np.lexsort([key[direct + at] for at in range(depth // 8 * 8, -1, -8)])]
+    direct = _sorted_directly(np.flatnonzero(rises), key, depth)
     of_byte = np.searchsorted(text[direct], np.arange(257))
 
     waiting: list[list[np.ndarray]] = [[] for _ in range(256)]
