@@ -40,8 +40,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     named = texts.where(F.col("id").isNotNull() & (F.length("text") >= 2 * length - 1))
     buckets = repeats.bucket_count(named, BYTES_PER_ANCHOR)
-    first = cut_lineage(repeats.per_document(
-        repeats.shared_segments(named, _word_values, length, GRAM, True, buckets)))
+    first = cut_lineage(repeats.shared_segments(named, _word_values, length, GRAM, True, buckets))
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, size = [], 0
@@ -63,9 +62,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         if block:
             yield from flush()
 
-    parted = first.where(F.exists("open", lambda keys: F.length(keys) > 0)).select("id", "open")
-    windows = repeats.meet(named.join(parted, "id").mapInArrow(extend, repeats.ROWS), True, False)
-    single = windows.groupBy("id").agg(F.collect_list("shared").alias("single"))
+    parted = first.where(F.length("open") > 0).select("id", "open")
+    windows = repeats.meet(named.join(parted, "id").mapInArrow(extend, repeats.ROWS), True, False, buckets)
+    single = windows.select("id", F.col("shared").alias("single"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from finpassage.llm.hashing import Stretches
+from finpassage.llm.hashing import Stretches, mix
 
 #: Sequences are read in pieces of so many windows, to bound memory for very long texts.
 PIECE = 1 << 19
@@ -134,42 +134,53 @@ def sorted_block(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.n
     return order, np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
 
 
-def meet(rows: DataFrame, anywhere: bool, anchored: bool) -> DataFrame:
-    """Bring the blocks' rows together by bucket: ``id`` with its ``shared`` and ``open`` keys.
+def _entries(table: pa.Table, kind: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and owners of all rows of one kind."""
+    kinds = table.column("kind").to_numpy()
+    return tuple(np.frombuffer(b"".join(v.as_py() for v, k in zip(table.column(name), kinds) if k == kind), dtype)
+                 for name, dtype in (("keys", np.uint64), ("owners", np.int64)))
 
-    An id can have several rows.
-    """
-    def settle(table: pa.Table) -> pa.Table:
-        kinds = table.column("kind").to_numpy()
 
-        def of(kind: int) -> tuple[np.ndarray, np.ndarray]:
-            return tuple(np.frombuffer(b"".join(v.as_py() for v, k in zip(table.column(name), kinds) if k == kind), dtype)
-                         for name, dtype in (("keys", np.uint64), ("owners", np.int64)))
+def meet(rows: DataFrame, anywhere: bool, anchored: bool, buckets: int) -> DataFrame:
+    """Bring equal keys together by bucket, and what is found together by document: one row per
+    ``id`` with its ``shared`` and ``open`` keys.
 
-        keys, owners = of(PASSED_ON)
+    Both exchanges carry blocks, so their rows don't multiply with documents and buckets.
+    """
+    def settle(table: pa.Table) -> pa.Table:
+        keys, owners = _entries(table, PASSED_ON)
         order, starts = sorted_block(keys, owners)
         keys, owners = keys[order], owners[order]
         shared, _ = _settle(starts, owners, anywhere)
-        parts = [(SHARED, *of(SHARED)), (SHARED, keys[shared], owners[shared]), (OPEN, *of(OPEN))]
+        parts = [(SHARED, *_entries(table, SHARED)), (SHARED, keys[shared], owners[shared]), (OPEN, *_entries(table, OPEN))]
         if anchored:
             # One of the equal segments stands for all of them.
             stands = ~shared
             stands[starts] = True
             opened = stands & (_variants(keys) > 1)
             parts.append((OPEN, keys[opened], owners[opened]))
-        kind = np.concatenate([np.full(len(k), kind) for kind, k, _ in parts])
+        found = []
+        for kind, keys, owners in parts:
+            place = (mix(owners.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+            order = np.lexsort((owners, place))
+            edges = np.flatnonzero(np.diff(place[order], prepend=-1))
+            found += [_row(int(place[at[0]]), kind, keys[at], owners[at]) for at in np.split(order, edges[1:]) if len(at)]
+        return pa.Table.from_batches(found, _row(0, 0, keys[:0], owners[:0]).schema)
+
+    def gather(table: pa.Table) -> pa.Table:
+        parts = [(kind, *_entries(table, kind)) for kind in (SHARED, OPEN)]
+        kind = np.concatenate([np.full(len(keys), kind) for kind, keys, _ in parts])
         keys, owners = (np.concatenate([part[i] for part in parts]) for i in (1, 2))
         order = np.lexsort((kind, owners))
         kind, keys, owners = kind[order], keys[order], owners[order]
         edges = np.flatnonzero(np.diff(owners, prepend=owners[:1] - 1))
-        spans = list(zip(edges, np.searchsorted(np.arange(len(keys)), edges), [*edges[1:], len(keys)]))
-        middle = [a + int(np.searchsorted(kind[a:b], OPEN)) for a, _, b in spans]
+        spans = [(a, a + int(np.searchsorted(kind[a:b], OPEN)), b) for a, b in zip(edges, [*edges[1:], len(keys)])]
         return pa.Table.from_arrays(
-            [pa.array(owners[edges]), pa.array([keys[a:m].tobytes() for (a, _, _), m in zip(spans, middle)], pa.binary()),
-             pa.array([keys[m:b].tobytes() for (_, _, b), m in zip(spans, middle)], pa.binary())],
-            ["id", "shared", "open"])
+            [pa.array(owners[edges]), pa.array([keys[a:m].tobytes() for a, m, _ in spans], pa.binary()),
+             pa.array([keys[m:b].tobytes() for _, m, b in spans], pa.binary())], ["id", "shared", "open"])
 
-    return rows.groupBy("bucket").applyInArrow(settle, "id long, shared binary, open binary")
+    return (rows.groupBy("bucket").applyInArrow(settle, ROWS)
+            .groupBy("bucket").applyInArrow(gather, "id long, shared binary, open binary"))
 
 
 Values = Callable[[bytes], np.ndarray]
@@ -196,16 +207,11 @@ def shared_segments(texts: DataFrame, values: Values, window: int, gram: int, an
         if block:
             yield from flush()
 
-    return meet(texts.mapInArrow(scan, ROWS), anywhere, True)
-
-
-def per_document(found: DataFrame) -> DataFrame:
-    """One row per id with all its ``shared`` and ``open`` keys."""
-    return found.groupBy("id").agg(F.collect_list("shared").alias("shared"), F.collect_list("open").alias("open"))
+    return meet(texts.mapInArrow(scan, ROWS), anywhere, True, buckets)
 
 
-def as_keys(pieces: list[bytes] | None) -> np.ndarray:
-    return np.unique(np.frombuffer(b"".join(pieces or []), dtype=np.uint64))
+def as_keys(data: bytes | None) -> np.ndarray:
+    return np.unique(np.frombuffer(data or b"", dtype=np.uint64))
 
 
 def among(keys: np.ndarray, known: np.ndarray) -> np.ndarray:

@@ -82,8 +82,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                         F.struct(*(carry or [F.lit(0)])).alias("carried"))
     named = texts.select("id", "text").where(F.col("id").isNotNull() & (F.octet_length("text") >= length))
     buckets = repeats.bucket_count(named, BYTES_PER_ANCHOR)
-    first = cut_lineage(repeats.per_document(
-        repeats.shared_segments(named, _byte_values, length, GRAM, False, buckets)))
+    first = cut_lineage(repeats.shared_segments(named, _byte_values, length, GRAM, False, buckets))
 
     packed = _pack(texts)
 
@@ -102,9 +101,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         if pieces:
             yield from _array_rows(pieces, length, buckets)
 
-    parted = first.where(F.exists("open", lambda keys: F.length(keys) > 0)).select("id", "open")
-    windows = repeats.meet(packed.where("id is not null").join(parted, "id").mapInArrow(compare, repeats.ROWS), False, False)
-    single = windows.groupBy("id").agg(F.collect_list("shared").alias("single"))
+    parted = first.where(F.length("open") > 0).select("id", "open")
+    windows = repeats.meet(packed.where("id is not null").join(parted, "id").mapInArrow(compare, repeats.ROWS), False, False, buckets)
+    single = windows.select("id", F.col("shared").alias("single"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
