@@ -172,6 +172,8 @@ def symbol_subscription(articles: DataFrame, subscription="*", symbol_col: str =
         subscription = [subscription]
     if isinstance(subscription, DataFrame):
         symbols_df = subscription.select(F.col(symbol_col).alias("symbol")).where(F.col("symbol").isNotNull()).distinct()
+        if not symbols_df.where(F.col("symbol") == "*").isEmpty():
+            return articles
         bounded = symbols_df.limit(MAX_INLINE_SYMBOLS + 1).collect()
         if len(bounded) <= MAX_INLINE_SYMBOLS:
             subscription = [r["symbol"] for r in bounded]
@@ -207,6 +209,11 @@ def _micros(ts) -> Column:
     return F.unix_micros(F.lit(ts).cast("timestamp"))
 
 
+def _quotient(a: Column, b) -> Column:
+    """Whole part of a / b; decimal division alone would round before it is cut."""
+    return ((a - a % b) / b).cast("bigint")
+
+
 def slice_table(spark: SparkSession, from_ts, to_ts, n: int) -> DataFrame:
     """Slices 0..n-1 of [from_ts, to_ts]: half-open, except the last, which includes to_ts."""
     if n < 1:
@@ -214,8 +221,7 @@ def slice_table(spark: SparkSession, from_ts, to_ts, n: int) -> DataFrame:
     lo, hi = _micros(from_ts), _micros(to_ts)
     span = (hi - lo).cast("decimal(38,0)")
     i = F.col("id").cast("decimal(38,0)")
-    start = lo + F.floor(i * span / n).cast("bigint")
-    end = lo + F.floor((i + 1) * span / n).cast("bigint")
+    start, end = lo + _quotient(i * span, n), lo + _quotient((i + 1) * span, n)
     return spark.range(n).select(F.col("id").cast("int").alias("slice"),
                                  F.timestamp_micros(start).alias("start"), F.timestamp_micros(end).alias("end"))
 
@@ -226,7 +232,7 @@ def slice_of(ts_col, from_ts, to_ts, n: int) -> Column:
     lo, hi = _micros(from_ts), _micros(to_ts)
     span = (hi - lo).cast("decimal(38,0)")
     d = (F.unix_micros(ts) - lo).cast("decimal(38,0)")
-    idx = F.least(F.floor(((d + 1) * n - 1) / span), F.lit(n - 1)).cast("int")
+    idx = F.least(_quotient((d + 1) * n - 1, span), F.lit(n - 1)).cast("int")
     return F.when((ts >= F.lit(from_ts).cast("timestamp")) & (ts <= F.lit(to_ts).cast("timestamp")), idx)
 
 

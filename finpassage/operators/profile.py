@@ -46,6 +46,10 @@ def token_stats(counted: DataFrame, group_cols=(), approx: bool = False, accurac
         F.count("n").alias("rows"),
         F.bround(F.avg("n"), 0).cast("bigint").alias("mean"), F.min("n").alias("min"), F.max("n").alias("max"),
         pct.alias("_q"))
+    if not group_cols:
+        # A field without rows has null statistics instead of no row.
+        fields = empty_field_stats(counted.sparkSession)
+        stats = fields.join(stats, "field", "left").withColumn("rows", F.coalesce("rows", F.lit(0)))
     return stats.select(*group_cols, "field", "rows", "mean", "min", "max",
                         F.col("_q")[0].cast("double").alias("p25"), F.col("_q")[1].cast("double").alias("p50"),
                         F.col("_q")[2].cast("double").alias("p75"))
@@ -109,9 +113,13 @@ def term_frequencies(texts: DataFrame, n: int = 200, stop_words=(), text_col: st
 
 
 def perplexity(tokens: DataFrame, nll_col: str = "nll") -> DataFrame:
-    """exp(sum of all per-token losses / number of tokens): a mean over tokens, one row."""
-    per_row = tokens.select(F.aggregate(nll_col, F.lit(0.0).cast("double"), lambda a, x: a + x).alias("s"),
-                            F.size(nll_col).alias("n"))
+    """exp(sum of all per-token losses / number of tokens): a mean over tokens, one row.
+
+    Null losses count neither in the sum nor in the number.
+    """
+    known = tokens.select(F.filter(nll_col, lambda x: x.isNotNull()).alias("nll"))
+    per_row = known.select(F.aggregate("nll", F.lit(0.0).cast("double"), lambda a, x: a + x).alias("s"),
+                           F.size("nll").alias("n"))
     agg = per_row.where(F.col("n") > 0).agg(F.sum("s").alias("s"), F.sum("n").alias("n"))
     return agg.select(F.exp(F.try_divide(F.col("s"), F.col("n"))).alias("perplexity"),
                       F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n_tokens"))

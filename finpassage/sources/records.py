@@ -1,11 +1,14 @@
 """Record files and split datasets.
 
-Record files come in two layouts: ``*.json`` files each holding one JSON array (read whole,
-since such a file cannot be split) and ``*.jsonl`` JSON Lines files (split across tasks).
+Record files come in two layouts: files that hold one JSON array (read whole, since such a file
+cannot be split) and JSON Lines (split across tasks). ``*.jsonl`` files are JSON Lines; ``*.json``
+files can be either, which their content tells.
 """
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,15 +27,19 @@ def _read_or_none(reader, path):
 
 
 def read_json_records(spark: SparkSession, path: str, schema: StructType = QA_RECORD) -> DataFrame:
-    """Records of ``*.json`` array files and ``*.jsonl`` line files under ``path``."""
-    arrays = _read_or_none(spark.read.schema(schema).option("multiLine", True)
-                           .option("pathGlobFilter", "*.json").option("recursiveFileLookup", True), path)
+    """Records of all ``*.json`` and ``*.jsonl`` files under ``path``."""
+    named = spark.read.option("pathGlobFilter", "*.json").option("recursiveFileLookup", True)
+    # In JSON Lines every line is an object; an array or an object over several lines has others.
+    line = F.trim("value")
+    whole = (named.text(path).where(line != "").groupBy(F.col("_metadata.file_path").alias("file"))
+             .agg(F.bool_and(line.startswith("{") & line.endswith("}")).alias("lines")).collect())
+    files = {kind: [row.file for row in whole if row.lines == kind] for kind in (True, False)}
+    arrays = spark.read.schema(schema).option("multiLine", True).json(files[False]) if files[False] else None
+    objects = spark.read.schema(schema).json(files[True]) if files[True] else None
     lines = _read_or_none(spark.read.schema(schema).option("pathGlobFilter", "*.jsonl")
                           .option("recursiveFileLookup", True), path)
-    parts = [p for p in (arrays, lines) if p is not None]
-    if not parts:
-        return spark.createDataFrame([], schema)
-    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    parts = [p for p in (arrays, objects, lines) if p is not None]
+    return functools.reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema)
 
 
 def write_json_records(df: DataFrame, path: str) -> bool:
@@ -47,8 +54,9 @@ def write_json_records(df: DataFrame, path: str) -> bool:
 
 
 def read_written_records(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read back a folder written by ``write_json_records`` (Spark names its files ``*.json``)."""
-    return spark.read.schema(schema).json(path)
+    """Read back a folder written by ``write_json_records``; without a folder there are no records."""
+    found = _read_or_none(spark.read.schema(schema), path)
+    return spark.createDataFrame([], schema) if found is None else found
 
 
 def publish_dataset(df: DataFrame, root: str, split_col: str = "split") -> None:
