@@ -46,7 +46,7 @@ def suffix_array(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     # A suffix is smaller than its successor if the next different byte is larger.
     step = np.sign(np.diff(text.astype(np.int16)))
     changes = np.flatnonzero(step)
-    following = np.searchsorted(changes, np.arange(n))
+    following = np.append(0, np.cumsum(step != 0))
     rises = np.append(step[changes], -1)[following] > 0
 
     direct = _sorted_directly(np.flatnonzero(rises), key, depth)
@@ -73,9 +73,9 @@ def suffix_array(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
             waiting[firsts[start]].append(before[start:end])
     array = np.concatenate(ordered).astype(np.int64)
 
-    common = np.zeros(n, dtype=bool)
-    common[1:] = True
+    alike = np.arange(1, n)
     for at in [*range(0, depth - 7, 8), depth - 8]:
-        word = key[array + at]
-        common[1:] &= word[1:] == word[:-1]
+        alike = alike[key[array[alike] + at] == key[array[alike - 1] + at]]
+    common = np.zeros(n, dtype=bool)
+    common[alike] = True
     return array, common
