@@ -32,8 +32,8 @@ BLOCK_TAGS = (
 DROPPED_ELEMENTS = ("head", "script", "style")
 
 _PIECE_SEP = "\u0001"
-_COMMENT = r"(?s)<!--.*?(-->|$)"
-_DROPPED = r"(?is)<(" + "|".join(DROPPED_ELEMENTS) + r")\b[^>]*>.*?(</\1\s*>|$)"
+# One alternation, so that of a comment and an element the one that opens first wins.
+_HIDDEN = r"(?is)<!--.*?(?:-->|$)|<(" + "|".join(DROPPED_ELEMENTS) + r")\b[^>]*>.*?(?:</\1\s*>|$)"
 _BLOCK = r"(?i)</?(" + "|".join(BLOCK_TAGS) + r")\b[^>]*>"
 _OTHER_TAG = r"<[/!?]?[A-Za-z][^>]*>"
 
@@ -65,8 +65,7 @@ def html_to_text(c) -> Column:
     references are decoded once after the tags are gone.
     """
     s = col_of(c)
-    s = F.regexp_replace(s, _COMMENT, "")
-    s = F.regexp_replace(s, _DROPPED, "")
+    s = F.regexp_replace(s, _HIDDEN, "")
     s = F.regexp_replace(s, _BLOCK, _PIECE_SEP)
     s = F.regexp_replace(s, _OTHER_TAG, "")
     s = decode_entities(s)

@@ -25,6 +25,7 @@ from finpassage.operators import training as train
 from finpassage.operators.embed import embed
 from finpassage.operators.filters import DEFAULT_KEYWORDS
 from finpassage.operators.filters import keyword_filter as keyword_filter_op
+from finpassage.operators.sentiment import ticker_sentiment_daily as daily_sentiment
 from finpassage.plans import curation, news_index
 from finpassage.schemas import QA_RECORD_WITH_SPLIT
 from finpassage.session import scratch_path, spread
@@ -49,6 +50,7 @@ TOP_K = 50
 SAMPLE_N = 100
 EXAMPLE_KEYWORDS = ("ROI", "tax")
 TRUNCATE_LENGTH = 384
+INDEX_WIDTH = 384
 
 
 def _articles(spark, d):
@@ -133,7 +135,8 @@ def symbol_subscription(spark: SparkSession, d: str) -> DataFrame:
 
 
 def parse_articles(spark: SparkSession, d: str) -> DataFrame:
-    """Typed articles of the frame feed, with reject reasons."""
+    """Typed articles of the frame feed, with reject reasons; rejects are also set aside."""
+    article_quarantine(spark, d)
     return art.parse_articles(news_src.read_frame_table(spark, table_path(d, "news_frames")))
 
 
@@ -160,6 +163,11 @@ def sentiment_label(spark: SparkSession, d: str) -> DataFrame:
     return art.sentiment_label(read_table(spark, d, "sentiment_feed"))
 
 
+def ticker_sentiment_daily(spark: SparkSession, d: str) -> DataFrame:
+    """News volume and sentiment per ticker and day, from both news sources."""
+    return daily_sentiment(_articles(spark, d), read_table(spark, d, "sentiment_feed"))
+
+
 def labelled_news_export(spark: SparkSession, d: str) -> DataFrame:
     """Labelled feed items written as JSON records and read back."""
     labelled = art.sentiment_label(read_table(spark, d, "sentiment_feed"))
@@ -201,7 +209,8 @@ def lookback_filter(spark: SparkSession, d: str) -> DataFrame:
 
 
 def time_slices(spark: SparkSession, d: str) -> DataFrame:
-    """March articles labelled with one of four equal backfill slices."""
+    """March articles labelled with one of four equal backfill slices; writes the slice table."""
+    time_slice_table(spark, d).write.parquet(scratch_path(spark, "slices"))
     return art.label_slices(_articles(spark, d), HISTORY_FROM, HISTORY_TO, BACKFILL_SLICES).select(
         "id", "created_at", "slice")
 
@@ -269,6 +278,18 @@ def approx_vector_search(spark: SparkSession, d: str) -> DataFrame:
     return nb.approx_vector_search(_vectors(spark, d), read_table(spark, d, "search_queries"), k=5)
 
 
+def cell_index_search(spark: SparkSession, d: str) -> DataFrame:
+    """The five best answers to every logged query from a stored cell index, with its recall.
+
+    Recall is each query's share of the exact result; its mean is logged beside the index.
+    """
+    points, log = read_table(spark, d, "answer_vectors"), read_table(spark, d, "query_log")
+    path = scratch_path(spark, "answer-cells")
+    nb.build_cell_index(points, path, dim=INDEX_WIDTH)
+    return nb.with_recall(nb.search_cell_index(spark, path, log, k=5),
+                          nb.vector_search(points, log, k=5, dim=INDEX_WIDTH), f"{path}/recall")
+
+
 def nearest_neighbor(spark: SparkSession, d: str) -> DataFrame:
     """Each Q&A vector's most similar other vector."""
     return nb.nearest_neighbor(_vectors(spark, d))
@@ -281,8 +302,9 @@ def near_dedup(spark: SparkSession, d: str) -> DataFrame:
 
 
 def approx_near_dedup(spark: SparkSession, d: str) -> DataFrame:
-    """Cell-based near-duplicate removal at cosine 0.40; logs neighbour recall."""
-    kept, _report = nb.approx_near_dedup(_qa(spark, d), _vectors(spark, d), DEDUP_THRESHOLD)
+    """Cell-based near-duplicate removal at cosine 0.40; writes a report of its neighbour recall."""
+    kept, _report = nb.approx_near_dedup(_qa(spark, d), _vectors(spark, d), DEDUP_THRESHOLD,
+                                         report_path=scratch_path(spark, "near-dedup-recall"))
     return kept.select("row_id", "instruction", "input", "output")
 
 
@@ -366,9 +388,9 @@ def _curation(spark, d):
 
 
 def curate_qa(spark: SparkSession, d: str) -> DataFrame:
-    """Train and test sets of the curated corpus, also written as record files."""
+    """Train and test sets of the curated corpus, also written as record files with reports."""
     result = _curation(spark, d)
-    curation.write_splits(result.curated, scratch_path(spark, "curated"))
+    curation.write_curated(result, scratch_path(spark, "curated"))
     return result.curated
 
 
@@ -435,8 +457,8 @@ def stream_index(spark: SparkSession, d: str) -> DataFrame:
 
 
 def stream_inspect(spark: SparkSession, d: str) -> DataFrame:
-    """Frame and article metrics of the live index, summed over its micro-batches."""
-    table, ckpt, metrics = (scratch_path(spark, "live-index"), scratch_path(spark, "live-checkpoint"),
-                            scratch_path(spark, "live-metrics"))
-    live.start_stream_index(_frame_stream(spark, d), table, ckpt, metrics_path=metrics).awaitTermination()
+    """Frame and article metrics of the parsed feed, summed over its micro-batches."""
+    metrics = scratch_path(spark, "parsed-metrics")
+    live.start_stream_inspect(_frame_stream(spark, d), scratch_path(spark, "parsed"), metrics,
+                              scratch_path(spark, "parsed-checkpoint")).awaitTermination()
     return live.total_metrics(spark, metrics)

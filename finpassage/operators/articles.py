@@ -170,6 +170,8 @@ def symbol_subscription(articles: DataFrame, subscription="*", symbol_col: str =
         if subscription == "*":
             return articles
         subscription = [subscription]
+    if not isinstance(subscription, DataFrame) and len(subscription) > MAX_INLINE_SYMBOLS:
+        subscription = articles.sparkSession.createDataFrame([(s,) for s in subscription], f"{symbol_col} STRING")
     if isinstance(subscription, DataFrame):
         symbols_df = subscription.select(F.col(symbol_col).alias("symbol")).where(F.col("symbol").isNotNull()).distinct()
         if not symbols_df.where(F.col("symbol") == "*").isEmpty():

@@ -97,11 +97,31 @@ def split_test_size(n: int, test_share: float) -> int:
 
 def train_test_split(records: DataFrame, test_share: float = 0.2, seed: int = 42) -> DataFrame:
     """Adds ``split``: the first ceil(test_share x n) rows of the seeded order are 'test'."""
-    n = records.count()
-    n_test = split_test_size(n, test_share)
-    positioned = with_positions(records, seeded_order(seed), "_pos")
-    return positioned.withColumn("split", F.when(F.col("_pos") <= n_test, F.lit("test")).otherwise(F.lit("train"))) \
-        .drop("_pos")
+    last = _nth_in_seeded_order(records, seed, test_share)
+    if last is None:
+        return records.withColumn("split", F.lit("train"))
+    key = seeded_key(seed)
+    is_test = (key < last["k"]) | ((key == last["k"]) & (F.col("row_id") <= last["row_id"]))
+    return records.withColumn("split", F.when(is_test, F.lit("test")).otherwise(F.lit("train")))
+
+
+def _nth_in_seeded_order(records: DataFrame, seed: int, test_share: float):
+    """Key and id of the last test row, or None without test rows.
+
+    Rows are counted by the first four hex digits of their key (65,536 groups at most);
+    only the group that holds the cut is ordered.
+    """
+    keys = records.select(seeded_key(seed).alias("k"), "row_id")
+    head = F.substring("k", 1, 4)
+    counts = sorted((r["h"], r["count"]) for r in keys.groupBy(head.alias("h")).count().collect())
+    left = split_test_size(sum(n for _, n in counts), test_share)
+    if left <= 0:
+        return None
+    for group, n in counts:
+        if left <= n:
+            return keys.where(head == group).orderBy("k", "row_id").offset(left - 1).first()
+        left -= n
+    raise ValueError("the test share must be at most 1")
 
 
 def select_rows(records: DataFrame, index_list: DataFrame) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import functools
 import time
 from collections.abc import Callable
 
@@ -10,16 +9,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from finpassage.functions.models import loader_key, worker_model
 from finpassage.functions.prompts import DEFAULT_TEMPLATE, get_template
 
 ANSWER_SCHEMA = "row_id BIGINT, prompt STRING, answer STRING, error STRING, duration_ms DOUBLE"
 
 
-@functools.lru_cache(maxsize=4)
-def _cached(loader: Callable):
-    return loader()
-
-
 def batch_generate(prompts: DataFrame, loader: Callable[[], Callable[[list[str], int], list[str]]],
                    max_new_tokens: int = 512, batch_size: int = 8) -> DataFrame:
     """(row_id, prompt) to (row_id, prompt, answer, error, duration_ms) with one model per worker.
@@ -28,10 +23,10 @@ def batch_generate(prompts: DataFrame, loader: Callable[[], Callable[[list[str],
     with the prompt and special tokens removed. A failing batch is retried row by row so
     one bad prompt gives one error row.
     """
-    size, cap, load = batch_size, max_new_tokens, loader
+    size, cap, load, key = batch_size, max_new_tokens, loader, loader_key(loader)
 
     def run(batches):
-        generate = _cached(load)
+        generate = worker_model(key, load)
         for pdf in batches:
             out = []
             for start in range(0, len(pdf), size):
@@ -51,7 +46,7 @@ def batch_generate(prompts: DataFrame, loader: Callable[[], Callable[[list[str],
                         try:
                             rows.append((generate([text], cap)[0], None, (time.perf_counter() - t1) * 1000))
                         except Exception as exc:
-                            rows.append((None, f"{type(exc).__name__}: {exc}"[:500], (time.perf_counter() - t1) * 1000))
+                            rows.append((None, f"{type(exc).__name__}: {exc}", (time.perf_counter() - t1) * 1000))
                 out.append(pd.DataFrame({"row_id": part["row_id"].to_numpy(), "prompt": part["prompt"].to_numpy(),
                                          "answer": [r[0] for r in rows], "error": [r[1] for r in rows],
                                          "duration_ms": [r[2] for r in rows]}))

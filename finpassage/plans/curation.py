@@ -15,7 +15,7 @@ from finpassage.functions.tokens import DEFAULT_TOKENIZER
 from finpassage.operators.filters import DEFAULT_KEYWORDS, keyword_filter
 from finpassage.operators.neighbors import approx_near_dedup, near_dedup
 from finpassage.operators.ordering import top_k_by_tokens, train_test_split
-from finpassage.operators.profile import token_budget_filter, token_counts, token_stats
+from finpassage.operators.profile import PROFILE_FIELDS, token_budget_filter, token_counts, token_stats
 from finpassage.session import cut_lineage
 from finpassage.sources.records import write_json_records
 
@@ -76,7 +76,11 @@ def curation_report(result: CurationResult) -> DataFrame:
     stages = (result.counted.withColumn("stage", F.lit("raw"))
               .unionByName(result.filtered.withColumn("stage", F.lit("filtered")))
               .unionByName(final.withColumn("stage", F.lit("final"))))
-    return token_stats(stages, group_cols=("stage",)).select(
+    # A stage without rows has null statistics instead of no row.
+    frame = result.curated.sparkSession.createDataFrame(
+        [(s, f) for s in ("raw", "filtered", "final") for f in PROFILE_FIELDS], "stage STRING, field STRING")
+    stats = frame.join(token_stats(stages, group_cols=("stage",)), ["stage", "field"], "left")
+    return stats.withColumn("rows", F.coalesce("rows", F.lit(0))).select(
         "stage", "field", "rows", "mean", "min", "max", "p25", "p50", "p75")
 
 
@@ -84,3 +88,10 @@ def write_splits(curated: DataFrame, out_dir: str) -> None:
     """Write the train and test sets as record files under ``out_dir``/train and /test."""
     for split in ("train", "test"):
         write_json_records(curated.where(F.col("split") == split), f"{out_dir.rstrip('/')}/{split}")
+
+
+def write_curated(result: CurationResult, out_dir: str) -> None:
+    """Write the train and test sets, with stage counts and token profiles beside them."""
+    write_splits(result.curated, out_dir)
+    write_json_records(stage_counts(result), f"{out_dir.rstrip('/')}/stage_counts")
+    write_json_records(curation_report(result), f"{out_dir.rstrip('/')}/token_profiles")

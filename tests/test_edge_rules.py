@@ -3,12 +3,20 @@
 import datetime as dt
 import math
 
+import pytest
+from pyspark import cloudpickle
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from finpassage.functions import models
+from finpassage.functions.text import html_to_text
 from finpassage.operators.articles import slice_of, slice_table, symbol_subscription
 from finpassage.operators import articles
 from finpassage.operators.profile import perplexity, token_stats
+from finpassage.plans import news_index
 from finpassage.plans.news_index import feed_index
+from finpassage.sources import vector_table
+from finpassage.sources.tables import read_table
 from finpassage.sources.records import read_json_records, read_written_records, write_json_records
 
 SCHEMA = StructType([StructField("row_id", LongType()), StructField("input", StringType())])
@@ -66,3 +74,55 @@ def test_a_second_feed_is_added_to_the_first(spark, tmp_path):
     feed_index(feed(1, "alpha"), str(tmp_path / "index"))
     both = feed_index(feed(2, "beta"), str(tmp_path / "index"))
     assert {r.item_id for r in both.select("item_id").collect()} == {1, 2}
+
+
+@pytest.mark.parametrize("body, text", [
+    ("<p>a</p><script>if (x <!--y) {}</script><p>b</p>", "a b"),
+    ("<p>a</p><!-- <script> --><p>b</p>", "a b"),
+])
+def test_the_first_of_comment_and_script_to_open_hides_the_other(spark, body, text):
+    assert spark.createDataFrame([(body,)], "c STRING").select(html_to_text("c")).first()[0] == text
+
+
+def test_a_model_is_loaded_once_for_all_copies_of_its_loader():
+    loads = []
+
+    def copy_of_loader(width):
+        return cloudpickle.loads(cloudpickle.dumps(lambda: width))
+
+    for width in (3, 3, 4):
+        loader = copy_of_loader(width)
+        models.worker_model(models.loader_key(loader), lambda: loads.append(width) or loader())
+    assert loads == [3, 4]
+
+
+def test_reads_and_compactions_open_no_folder_that_a_snapshot_covers(spark, tmp_path):
+    path = str(tmp_path / "points")
+    schema = "id BIGINT, vector ARRAY<FLOAT>, version INT"
+
+    def write(run, batch, *rows):
+        vector_table.upsert_points(spark.createDataFrame(rows, schema), path, run, batch, 1, "id")
+
+    def current():
+        return sorted((r.id, r.version) for r in vector_table.read_points(spark, path, ["version"]).collect())
+
+    for batch in (0, 1, 3):
+        write("a", batch, (batch, [1.0], 1))
+    vector_table.compact(spark, path, ["version"])
+    # Damaged on purpose for this test: reading the covered folder would now fail.
+    (tmp_path / "points/batches/vt_run=a/vt_batch=1/part-damaged.parquet").write_bytes(b"not a table")
+    assert current() == [(0, 1), (1, 1), (3, 1)]
+    write("a", 2, (2, [1.0], 1))
+    write("b", 0, (1, [1.0], 2))
+    assert current() == [(0, 1), (1, 2), (2, 1), (3, 1)]
+    vector_table.compact(spark, path, ["version"])
+    assert current() == [(0, 1), (1, 2), (2, 1), (3, 1)]
+
+
+def test_a_repeated_backfill_replaces_its_rejects(spark, small_tables, tmp_path):
+    articles = read_table(spark, small_tables, "news_articles").withColumn("author", F.expr("if(id % 2 = 0, author, null)"))
+    day, rejects = ("2024-03-05T00:00:00Z", "2024-03-09T00:00:00Z"), str(tmp_path / "rejects")
+    news_index.batch_index(articles, str(tmp_path / "index"), *day, quarantine_path=rejects)
+    first = spark.read.parquet(rejects).count()
+    news_index.batch_index(articles, str(tmp_path / "index"), *day, quarantine_path=rejects)
+    assert spark.read.parquet(rejects).count() == first > 0
