@@ -19,10 +19,11 @@ from finpassage.sources.tables import read_table
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without a recognisable language: null texts and texts without a letter.
 
-    The model learns from the documents' own language labels.
+    The model learns from the documents' own language labels. Rows that share an id are each
+    judged by their own text.
     """
-    found = language.identify(docs, language.train(docs))
-    return docs.join(found.where(F.col("lang_pred") == language.UNKNOWN).select("doc_id").distinct(), "doc_id", "left_anti")
+    found = language.identify(docs, language.train(docs), carry=tuple(docs.columns))
+    return found.where(F.col("lang_pred") != language.UNKNOWN).select("carried.*")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

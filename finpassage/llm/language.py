@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 ORDERS = 3
 BUCKET_BITS = 15
@@ -136,11 +137,13 @@ def score_text(text: str | None, model: LanguageModel) -> tuple[str, float]:
     return model.languages[best], float(1 / np.exp(total - total[best]).sum())
 
 
-def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text",
+             carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per document: its id, ``lang_pred`` and ``score`` in 0..1.
 
     Null texts, and texts without a letter, are ``und`` with score 0. Equal scores go to the
-    language that sorts first. Repeated ids give repeated rows; other columns are not read.
+    language that sorts first. Repeated ids give repeated rows. Columns named in ``carry`` come
+    along in a struct ``carried``; others are not read.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -149,8 +152,11 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
             found = [score_text(text.as_py(), shared.value) for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array([x[0] for x in found], pa.string()),
-                 pa.array([x[1] for x in found], pa.float64())], [id_col, "lang_pred", "score"])
-
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(predict, f"`{id_col}` {kind}, lang_pred string, score double")
+                 pa.array([x[1] for x in found], pa.float64()), *batch.columns[2:]],
+                ["id", "lang_pred", "score", *batch.schema.names[2:]])
+
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
+                       *([F.struct(*(F.col(f"`{c}`") for c in carry)).alias("carried")] if carry else []))
+    result = StructType([rows.schema["id"], StructField("lang_pred", StringType()), StructField("score", DoubleType()),
+                         *rows.schema.fields[2:]])
+    return rows.mapInArrow(predict, result).withColumnRenamed("id", id_col)
