@@ -263,9 +263,12 @@ def feed_index(spark: SparkSession, d: str) -> DataFrame:
 
 
 def search_by_text(spark: SparkSession, d: str) -> DataFrame:
-    """The five nearest March passages of each probe query's text."""
-    index = news_index.batch_index(_articles(spark, d), scratch_path(spark, "news-index"), HISTORY_FROM, HISTORY_TO)
-    return news_index.search_by_text(read_table(spark, d, "search_queries"), index)
+    """The five nearest passages of each probe query's text, from a stored index of every article."""
+    path = scratch_path(spark, "news-search")
+    points = news_index.index_points(art.article_to_document(art.split_valid(_articles(spark, d))[0]),
+                                     news_index.default_embedder())
+    news_index.build_search_index(points, path)
+    return news_index.search_by_text(read_table(spark, d, "search_queries"), path)
 
 
 def vector_search(spark: SparkSession, d: str) -> DataFrame:

@@ -63,24 +63,22 @@ def token_histogram(counted: DataFrame, bins: int = 50) -> DataFrame:
     """Equal-width bins of token counts per field; the last bin includes the maximum.
 
     A zero-width range is widened by 0.5 on each side. Every bin 1..bins is returned, empty
-    ones with count 0. Only the per-field min and max (three rows) and the bin counts
-    (fields x bins rows) are joined, never the corpus.
+    ones with count 0. The corpus is read once, into one row per field and distinct count;
+    ranges and bins follow from that small table.
     """
-    long = _long_counts(counted)
-    rng = long.groupBy("field").agg(F.min("n").alias("mn"), F.max("n").alias("mx"))
-    rng = rng.select("field",
-                     F.when(F.col("mn") == F.col("mx"), F.col("mn") - 0.5).otherwise(F.col("mn")).cast("double").alias("lo0"),
-                     F.when(F.col("mn") == F.col("mx"), F.col("mx") + 0.5).otherwise(F.col("mx")).cast("double").alias("hi0"))
-    width = (F.col("hi0") - F.col("lo0")) / bins
+    counts = _long_counts(counted).groupBy("field", "n").agg(F.count(F.lit(1)).alias("rows"))
+    least, most = (f("n").over(Window.partitionBy("field")) for f in (F.min, F.max))
+    widen = F.when(least == most, 0.5).otherwise(0.0)
+    ranged = counts.select("field", "n", "rows", (least - widen).alias("lo0"), (most + widen).alias("hi0"))
     raw_bin = F.floor((F.col("n") - F.col("lo0")) * bins / (F.col("hi0") - F.col("lo0"))).cast("int") + 1
-    binned = (long.join(F.broadcast(rng), "field")
-              .withColumn("bin", F.least(F.greatest(raw_bin, F.lit(1)), F.lit(bins)))
-              .groupBy("field", "bin").agg(F.count(F.lit(1)).alias("count")))
-    frame = (rng.withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins))))
-             .withColumn("lo", F.col("lo0") + (F.col("bin") - 1) * width)
-             .withColumn("hi", F.when(F.col("bin") == bins, F.col("hi0")).otherwise(F.col("lo0") + F.col("bin") * width)))
-    return (frame.join(binned, ["field", "bin"], "left")
-            .select("field", F.col("bin").cast("int"), "lo", "hi", F.coalesce("count", F.lit(0)).cast("bigint").alias("count")))
+    filled = (ranged.groupBy("field", "lo0", "hi0", F.least(F.greatest(raw_bin, F.lit(1)), F.lit(bins)).alias("bin"))
+              .agg(F.sum("rows").alias("rows"))
+              .groupBy("field", "lo0", "hi0").agg(F.map_from_entries(F.collect_list(F.struct("bin", "rows"))).alias("filled")))
+    width = (F.col("hi0") - F.col("lo0")) / bins
+    return filled.withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins)))).select(
+        "field", "bin", (F.col("lo0") + (F.col("bin") - 1) * width).alias("lo"),
+        F.when(F.col("bin") == bins, F.col("hi0")).otherwise(F.col("lo0") + F.col("bin") * width).alias("hi"),
+        F.coalesce(F.try_element_at("filled", "bin"), F.lit(0)).cast("bigint").alias("count"))
 
 
 def stack_text_columns(records: DataFrame, fields=("input", "output")) -> DataFrame:
