@@ -3,10 +3,13 @@
 A seed is a stretch of ``SPAN`` words of which a fixed mask ignores some, so that two texts
 still share seeds where words were substituted. Seeds of the benchmark join those of the
 documents; around every hit the two texts are then laid side by side and compared word by word.
+Items shorter than a seed are found by hashes of the whole item, less the words that may differ.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterable
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +23,9 @@ SPAN = 8
 MASKS = [[p for pair in pairs for p in (2 * pair, 2 * pair + 1)] for pairs in combinations(range(SPAN // 2), 2)]
 #: Documents are seeded at every so manieth word, the benchmark at every word.
 STRIDE = 4
+#: Items of so many words share a seed wherever they stand, even if the document's end cuts off
+#: two words. For shorter ones, documents are seeded at every word.
+LONG = SPAN + STRIDE - 1 + 2
 #: Tables of up to so many seeds or hits are broadcast (about 40 bytes each); larger ones are shuffled.
 BROADCAST_ROWS = 500_000
 
@@ -30,14 +36,20 @@ def word_hashes(text: str) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def _seeds(words: str, stride: int) -> Column:
-    """Array of (seed, place) for every mask at every ``stride``-th word."""
-    last = F.size(words) - SPAN
-    # Places count from 0; get() does too.
-    places = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(stride))).otherwise(F.array().cast("array<int>"))
+def _seed(words: str, place: Column, number: int, mask: Iterable[int]) -> Column:
+    """Hash of the words that a mask keeps from ``place`` on. Places count from 0; get() does too."""
+    return F.xxhash64(F.lit(number), *(F.get(F.col(words), place + i) for i in mask)).alias("seed")
+
+
+def _seeds(words: str, stride: int, beyond: int = 0) -> Column:
+    """Array of (seed, place) for every mask at every ``stride``-th word.
+
+    Stretches may reach ``beyond`` either end of the text by so many words.
+    """
+    last = F.size(words) - SPAN + beyond
+    places = F.when(last >= -beyond, F.sequence(F.lit(-beyond), last, F.lit(stride))).otherwise(F.array().cast("array<int>"))
     return F.flatten(F.transform(places, lambda p: F.array(*(
-        F.struct(F.xxhash64(F.lit(number), *(F.get(F.col(words), p + i) for i in mask)).alias("seed"), p.alias("place"))
-        for number, mask in enumerate(MASKS)))))
+        F.struct(_seed(words, p, number, mask), p.alias("place")) for number, mask in enumerate(MASKS)))))
 
 
 def _small(rows: DataFrame) -> DataFrame:
@@ -45,6 +57,35 @@ def _small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
 
+def _hits(texts: DataFrame, tests: DataFrame, stride: int, beyond: int = 0) -> DataFrame:
+    """Alignments in which a document and an item share a seed."""
+    test_seeds = (tests.select("item", F.explode(_seeds("item_words", 1)).alias("s"))
+                  .select("item", "s.seed", F.col("s.place").alias("item_place")).distinct())
+    doc_seeds = (texts.select("id", word_hashes("text").alias("words"))
+                 .select("id", F.explode(_seeds("words", stride, beyond)).alias("s")).select("id", "s.seed", "s.place"))
+    # Hits of one alignment are merged before anything is shuffled.
+    return (doc_seeds.join(_small(test_seeds), "seed")
+            .select("id", "item", (F.col("place") - F.col("item_place")).alias("shift")).distinct())
+
+
+def _short_matches(texts: DataFrame, tests: DataFrame, sizes: list[int], share: float) -> DataFrame:
+    """Best alignment of each document with each item of one of the ``sizes``, all below ``SPAN``."""
+    masks = [(size, mask) for size in sizes for kept in range(math.ceil(size * share), size + 1)
+             for mask in combinations(range(size), kept)]
+    test_seeds = (tests.select("item", F.size("item_words").alias("n"), F.explode(F.array(*(
+        F.struct(F.lit(size).alias("size"), F.lit(len(mask)).alias("equal_words"), _seed("item_words", F.lit(0), number, mask))
+        for number, (size, mask) in enumerate(masks)))).alias("s"))
+        .where("n = s.size").select("item", "s.seed", "s.equal_words").distinct())
+    # An item's first words may be missing, as may its last.
+    places = F.sequence(F.lit(-max(mask[0] for _, mask in masks)), F.size("words"))
+    doc_seeds = (texts.select("id", word_hashes("text").alias("words"))
+                 .select("id", F.explode(F.flatten(F.transform(places, lambda p: F.array(*(
+                     F.struct(_seed("words", p, number, mask), p.alias("shift"))
+                     for number, (_, mask) in enumerate(masks)))))).alias("s")).select("id", "s.seed", "s.shift"))
+    return (doc_seeds.join(_small(test_seeds), "seed").groupBy("id", "item")
+            .agg(F.max(F.struct("equal_words", (-F.col("shift")).alias("back"))).alias("best")))
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  item_col: str = "item_id", item_text_col: str = "text", window: int = 13,
                  share: float = 0.8) -> DataFrame:
@@ -54,20 +95,22 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     is shorter), at least ``share`` of the words stand at the same places in the document.
     Returns the id, the item's id, ``first_word`` (where the item begins in the document, in
     words; negative if its beginning is missing) and ``equal_words`` of the best such
-    alignment. Items of fewer than 8 words, and null texts, match nothing. Ids that repeat
-    are treated as one document or item with several texts.
+    alignment. At the default ``window`` and ``share`` every such pair is found. Texts that are
+    null or have no words match nothing. Ids that repeat are treated as one document or item
+    with several texts.
     """
     tests = cut_lineage(benchmark.select(F.col(item_col).alias("item"), word_hashes(item_text_col).alias("item_words"))
-                        .where(F.col("item").isNotNull() & (F.size("item_words") >= SPAN)))
+                        .where(F.col("item").isNotNull() & (F.size("item_words") > 0)))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).dropna()
 
-    test_seeds = (tests.select("item", F.explode(_seeds("item_words", 1)).alias("s"))
-                  .select("item", "s.seed", F.col("s.place").alias("item_place")).distinct())
-    doc_seeds = (texts.select("id", word_hashes("text").alias("words"))
-                 .select("id", F.explode(_seeds("words", STRIDE)).alias("s")).select("id", "s.seed", "s.place"))
-    # Hits of one alignment are merged before anything is shuffled.
-    hits = cut_lineage(doc_seeds.join(_small(test_seeds), "seed")
-                       .select("id", "item", (F.col("place") - F.col("item_place")).alias("shift")).distinct())
+    size = F.size("item_words")
+    short = sorted(n for n, in tests.select(size.alias("n")).where(F.col("n") < LONG).distinct().collect())
+
+    hits = _hits(texts, tests.where(size >= LONG), STRIDE)
+    if short and short[-1] >= SPAN:
+        # One of 8 words may be cut off by either end of the document.
+        hits = hits.union(_hits(texts, tests.where((size >= SPAN) & (size < LONG)), 1, 1))
+    hits = cut_lineage(hits)
 
     # Only documents with a hit are read again; each row compares one alignment.
     ids = _small(hits.select("id").distinct())
@@ -82,7 +125,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     found = (aligned.select("id", "item", "shift", F.explode(F.array(equal)).alias("equal"))
              .withColumn("best", F.array_max(sums)).where(F.col("best") >= F.ceil(span * share))
              .withColumn("equal_words", F.aggregate("equal", F.lit(0), lambda total, x: total + x)))
-    best = F.max(F.struct("equal_words", (-F.col("shift")).alias("back"))).alias("best")
-    return (found.groupBy("id", "item").agg(best)
+    best = found.select("id", "item", F.struct("equal_words", (-F.col("shift")).alias("back")).alias("best"))
+    if short and short[0] < SPAN:
+        best = best.union(_short_matches(texts, tests, [n for n in short if n < SPAN], share))
+    return (best.groupBy("id", "item").agg(F.max("best").alias("best"))
             .select(F.col("id").alias(id_col), F.col("item").alias(item_col),
                     (-F.col("best.back")).alias("first_word"), F.col("best.equal_words").alias("equal_words")))

@@ -64,6 +64,34 @@ def test_benchmark_passages_are_found_with_substituted_words(spark):
     assert got == {(1, 9, 50, 30), (2, 9, 33, 27), (3, 9, -10, 16)}
 
 
+def test_benchmark_items_of_any_length_are_found_at_any_place(spark):
+    """Against a plain statement of the rule, with words changed and items cut by the document's ends."""
+    rng = random.Random(2)
+    words = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    items, docs = {n: words(n) for n in range(1, 16)}, []
+    for n, item in items.items():
+        for before in range(4):
+            for changed in range(4):
+                places = rng.sample(range(n), min(n, changed))
+                copy = [("x" if i in places else w) for i, w in enumerate(item)]
+                docs.append(words(before) + copy + words(5))
+            docs += [words(before) + item[:-before or None], item[before:] + words(before)]
+    want = set()
+    for d, doc in enumerate(docs):
+        for n, item in items.items():
+            found, span = [], min(13, n)
+            for shift in range(-n, len(doc)):
+                equal = [0 <= i + shift < len(doc) and doc[i + shift] == w for i, w in enumerate(item)]
+                if any(5 * sum(equal[i:i + span]) >= 4 * span for i in range(n - span + 1)):
+                    found.append((sum(equal), -shift))
+            if found:
+                want.add((d, n, -max(found)[1], max(found)[0]))
+    table = spark.createDataFrame([(d, " ".join(doc)) for d, doc in enumerate(docs)], "doc_id long, text string")
+    bench = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id long, text string")
+    got = {(r.doc_id, r.item_id, r.first_word, r.equal_words) for r in contamination.contaminated(table, bench).collect()}
+    assert got == want
+
+
 def test_archives_round_trip_in_both_arc_versions(spark, tmp_path):
     http = b"HTTP/1.0 200 OK\r\nA: b\r\n\r\n"
     bodies = [b"x" * 200, b"short", b"x" * 200, b"", b"WARC/1.0\r\n\r\n\xff\x00" * 20, b"short"]
