@@ -94,6 +94,16 @@ def _variants(key: np.ndarray) -> np.ndarray:
     return np.repeat(np.add.reduceat(new, anchor), np.diff(anchor, append=len(key)))
 
 
+def _two_variants(index: np.ndarray, keys: np.ndarray, spread: np.ndarray) -> np.ndarray:
+    """Of entries in the order of their keys, one each of two different keys per anchor."""
+    index = index[np.diff(keys[index], prepend=~keys[index[:1]]) != 0]
+    # Different anchors can share the half that is in the key, and go to different buckets.
+    anchor = (keys[index] & HIGH) | (spread[index] >> HALF)
+    order = np.argsort(anchor, kind="stable")
+    anchor = anchor[order]
+    return index[order[np.arange(len(index)) - np.searchsorted(anchor, anchor) < 2]]
+
+
 PASSED_ON, SHARED, OPEN = 0, 1, 2
 
 
@@ -103,13 +113,11 @@ def block_rows(keys: np.ndarray, spread: np.ndarray, owners: np.ndarray, starts:
     shared, onward = _settle(starts, owners, anywhere)
     rows = [(SHARED, shared)]
     if anchored:
-        # An anchor with many different segments in this block needs no more than two to tell others.
+        # An anchor with many different segments in this block needs no more than two of them to tell others.
         index = np.flatnonzero(onward)
         many = _variants(keys[index]) > 2
         rows.append((OPEN, index[many]))
-        anchor = keys[index] >> HALF
-        first = np.searchsorted(anchor, anchor)
-        onward = index[~many | (np.arange(len(index)) - first < 2)]
+        onward = np.append(index[~many], _two_variants(index[many], keys, spread))
     own = int(keys[0] % np.uint64(buckets)) if len(keys) else 0  # settled entries can go anywhere
     for kind, chosen in rows:
         if len(keys[chosen]):

@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from finpassage.llm import passages, substrings
+from finpassage.llm import passages, repeats, substrings
 
 
 def plain_substrings(rows, length):
@@ -73,6 +73,24 @@ def test_substrings_equal_the_plain_rule(spark, seed, monkeypatch):
     assert sorted(map(tuple, got), key=str) == plain_substrings(rows, 50)
 
 
+@pytest.mark.parametrize("block", [100, 100_000])
+def test_an_earlier_copy_in_another_block_counts(spark, block, monkeypatch):
+    """Of the later documents, one holds a passage twice and two hold it cut short in different ways."""
+    monkeypatch.setattr(repeats, "BLOCK", block)
+    rng = random.Random(3)
+    letters = lambda n: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(n))
+    later, earlier = [], []
+    for n in range(0, 400, 10):
+        passage = letters(150)
+        later += [(n + 7, passage + letters(9) + passage), (n + 5, passage[:120] + letters(9)), (n + 9, passage[:123] + letters(9))]
+        earlier.append((n + 3, passage))
+    schema = "doc_id long, text string"
+    # Blocks don't cross partitions.
+    docs = spark.createDataFrame(later, schema).union(spark.createDataFrame(earlier, schema))
+    got = substrings.remove_repeats(docs).drop("kept_text").collect()
+    assert sorted(map(tuple, got), key=str) == plain_substrings(later + earlier, 50)
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_passages_equal_the_plain_rule(spark, seed):
     rows = made_up_documents(seed)
