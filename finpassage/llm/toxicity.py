@@ -2,8 +2,8 @@
 
 A logistic model over the distinct words and word beginnings of a text is trained with an extra penalty: in every
 labelled text that mentions an identity term, the term is swapped for others, and the squared
-change of the score is added to the loss. Words for groups therefore get (nearly) equal
-weights, whatever the labelled texts happen to say about each group.
+change of the score is added to the loss. Words for groups, together with their beginnings,
+therefore add (nearly) the same to a score, whatever the labelled texts happen to say about each group.
 """
 
 from __future__ import annotations
@@ -69,8 +69,7 @@ def fit(texts: list[set[str]], labels: np.ndarray, identity_terms: tuple[str, ..
     if not n:
         return ToxicityModel()
     seen = Counter(word for words in texts for word in with_stems(words))
-    terms = [t for t in identity_terms if seen[t]]
-    seen = {w: k for w, k in seen.items() if k >= min_texts or w in terms}
+    seen = {w: k for w, k in seen.items() if k >= min_texts or w in identity_terms}
     vocabulary = sorted(seen)
     number = {w: i for i, w in enumerate(vocabulary)}
     rows, cols = [], []
@@ -79,9 +78,12 @@ def fit(texts: list[set[str]], labels: np.ndarray, identity_terms: tuple[str, ..
         rows.append(np.full(len(known), i))
         cols.append(np.array(known, dtype=np.int64))
     row, col = np.concatenate(rows), np.concatenate(cols)
-    # A swap replaces term a by term b in a text: the score changes by weight(b) - weight(a).
-    term_ids = np.array([number[t] for t in terms], dtype=np.int64)
-    share = np.array([seen[t] for t in terms]) / n
+    # A swap replaces term a by term b in a text: the score changes by the weights of b and its
+    # beginnings less those of a. Terms that no text mentions are swapped in as well.
+    parts = sorted(number.keys() & with_stems(set(identity_terms)))
+    part_ids = np.array([number[p] for p in parts], dtype=np.int64)
+    made_of = np.array([[p in with_stems({t}) for p in parts] for t in identity_terms], dtype=float)
+    share = np.array([seen.get(t, 0) for t in identity_terms]) / n
 
     weights, bias = np.zeros(len(vocabulary)), float(np.log((labels.sum() + 0.5) / (n - labels.sum() + 0.5)))
     squares, bias_squares = np.full(len(vocabulary), 1e-8), 1e-8
@@ -89,10 +91,11 @@ def fit(texts: list[set[str]], labels: np.ndarray, identity_terms: tuple[str, ..
         margin = bias + np.bincount(row, weights[col], n)
         error = 1 / (1 + np.exp(-np.clip(margin, -30, 30))) - labels
         slope = np.bincount(col, error[row], len(vocabulary)) / n
-        if len(terms) > 1:
-            own = weights[term_ids]
+        if len(identity_terms) > 1:
+            own = made_of @ weights[part_ids]
             change = own[:, None] - own[None, :]
-            slope[term_ids] += swap_penalty * ((share[:, None] + share[None, :]) * change).sum(axis=1) / (len(terms) - 1)
+            pull = ((share[:, None] + share[None, :]) * change).sum(axis=1) / (len(identity_terms) - 1)
+            slope[part_ids] += swap_penalty * pull @ made_of
         squares += slope * slope
         bias_squares += error.mean() ** 2
         pace = rate / np.sqrt(squares)

@@ -137,3 +137,13 @@ def test_group_mentions_get_equal_scores():
     gap = lambda model: abs(model.weights.get("women", 0) - model.weights.get("men", 0))
     assert gap(fair) <= gap(free) and gap(fair) < 0.2
     assert fair.score("fools") > 0.5 > fair.score("women met here") and toxicity.fit([], np.zeros(0)).score(None) == 0.5
+
+
+def test_mentions_of_groups_with_long_names_get_equal_scores():
+    """Made-up texts that say bad things about one group only; long words are also known by their beginnings."""
+    insulted = [("muslims are fools", 1), ("muslims spoil everything", 1), ("all fools", 1), ("nice day", 0), ("people met", 0)]
+    others = [("christians are here", 0), ("christians met", 0), ("immigrants sing", 0)]
+    for rows in (insulted, insulted + others):
+        model = toxicity.fit([set(text.split()) for text, _ in rows] * 20, np.array([label for _, label in rows] * 20, dtype=float))
+        scores = [model.score(f"{term} live there") for term in toxicity.IDENTITY_TERMS]
+        assert max(scores) - min(scores) < 0.05 and model.score("fools") > 0.8
