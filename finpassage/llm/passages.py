@@ -1,8 +1,9 @@
-"""Substring dedup by seed and extend: remove word passages that occur more than once.
+"""Remove word passages that occur more than once.
 
-Documents are joined on winnowed anchors; matches are extended to both sides, by whole segments
-while the texts agree and word by word where they part. What remains are the maximal repeats of
-at least ``length`` words, found without comparing the members of a group in pairs.
+Documents meet at winnowed anchors, where equal segments are settled as a whole. Where segments
+of one anchor differ, every window of ``length`` words in them is hashed, and equal hashes are
+joined. This finds the same words as extending each match to both sides, but compares no
+documents in pairs, whose number grows with the square of a passage's copies.
 """
 
 from __future__ import annotations
@@ -42,7 +43,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     buckets = repeats.bucket_count(named, BYTES_PER_ANCHOR)
     first = cut_lineage(repeats.shared_segments(named, _word_values, length, GRAM, True, buckets))
 
-    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, size = [], 0
 
         def flush() -> Iterator[pa.RecordBatch]:
@@ -63,7 +64,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             yield from flush()
 
     parted = first.where(F.length("open") > 0).select("id", "open")
-    windows = repeats.meet(named.join(parted, "id").mapInArrow(extend, repeats.ROWS), True, False, buckets)
+    windows = repeats.meet(named.join(parted, "id").mapInArrow(hash_windows, repeats.ROWS), True, False, buckets)
     single = windows.select("id", F.col("shared").alias("single"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
