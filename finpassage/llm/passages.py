@@ -48,8 +48,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
         def flush() -> Iterator[pa.RecordBatch]:
             keys, owners = (np.concatenate(column) for column in zip(*block))
-            order, starts = repeats.sorted_block(keys, owners)
-            return repeats.block_rows(keys[order], keys[order], owners[order], starts, True, buckets, False)
+            order, starts = repeats.sorted_block(keys)
+            return repeats.block_rows(keys[order], owners[order], starts, True, buckets)
 
         for batch in batches:
             for owner, text, opened in zip(batch.column("id").to_pylist(), batch.column("text"), batch.column("open")):

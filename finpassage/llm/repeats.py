@@ -30,21 +30,20 @@ PIECE = 1 << 19
 BLOCK = 1 << 20
 #: A bucket gets about so many hashes; there are as many buckets as the input asks for.
 BUCKET = 1 << 20
-HIGH = np.uint64(0xFFFFFFFF00000000)
 HALF = np.uint64(32)
-ROWS = "bucket int, kind int, keys binary, owners binary"
+LOW = np.uint64(0xFFFFFFFF)
+ROWS = "bucket int, kind int, keys binary, owners binary, anchors binary"
 
 
 @dataclass
 class Segments:
-    """Runs of windows with one anchor: first window, number of windows, key and bucket hash.
-
-    The upper half of a key comes from the anchor, the lower half from the whole segment.
-    """
+    """Runs of windows with one anchor: first window, number of windows, and the hashes of the
+    whole run and of its anchor. Runs are told apart by all 64 bits of their own hash, so any
+    number of different texts can surround one common phrase."""
     start: np.ndarray
     size: np.ndarray
     key: np.ndarray
-    spread: np.ndarray
+    anchor: np.ndarray
 
 
 def _sliding_argmin(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -66,9 +65,7 @@ def segments(values: np.ndarray, window: int, gram: int) -> Iterator[tuple[Segme
         anchor = _sliding_argmin(grams, window - gram + 1)
         start = np.flatnonzero(np.diff(anchor, prepend=-1))
         size = np.diff(start, append=len(anchor))
-        hashes = grams[anchor[start]]
-        content = piece.hash(start, start + size - 1 + window)
-        yield Segments(start, size, (hashes & HIGH) | (content >> HALF), hashes << HALF), piece, offset
+        yield Segments(start, size, piece.hash(start, start + size - 1 + window), grams[anchor[start]]), piece, offset
 
 
 def _settle(starts: np.ndarray, owners: np.ndarray, anywhere: bool) -> tuple[np.ndarray, np.ndarray]:
@@ -85,68 +82,67 @@ def _settle(starts: np.ndarray, owners: np.ndarray, anywhere: bool) -> tuple[np.
     return shared, ~shared
 
 
-def _variants(key: np.ndarray) -> np.ndarray:
-    """How many different keys each sorted key's anchor has."""
-    anchor = np.flatnonzero(np.diff(key >> HALF, prepend=np.uint64(1) << np.uint64(33)))
-    new = np.append(1, np.diff(key) != 0) if len(key) else key
-    if not len(key):
-        return key.astype(np.int64)
-    return np.repeat(np.add.reduceat(new, anchor), np.diff(anchor, append=len(key)))
+def _variants(anchors: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """How many different keys the anchor of each sorted entry has."""
+    edges = np.flatnonzero(np.diff(anchors, prepend=~anchors[:1]))
+    new = np.diff(keys, prepend=~keys[:1]) != 0
+    return np.repeat(np.add.reduceat(new, edges, dtype=np.int64), np.diff(edges, append=len(keys))) if len(keys) else edges
 
 
-def _two_variants(index: np.ndarray, keys: np.ndarray, spread: np.ndarray) -> np.ndarray:
-    """Of entries in the order of their keys, one each of two different keys per anchor."""
+def _two_variants(index: np.ndarray, anchors: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Of sorted entries, one each of two different keys per anchor."""
     index = index[np.diff(keys[index], prepend=~keys[index[:1]]) != 0]
-    # Different anchors can share the half that is in the key, and go to different buckets.
-    anchor = (keys[index] & HIGH) | (spread[index] >> HALF)
-    order = np.argsort(anchor, kind="stable")
-    anchor = anchor[order]
-    return index[order[np.arange(len(index)) - np.searchsorted(anchor, anchor) < 2]]
+    anchors = anchors[index]
+    return index[np.arange(len(index)) - np.searchsorted(anchors, anchors) < 2]
 
 
 PASSED_ON, SHARED, OPEN = 0, 1, 2
 
 
-def block_rows(keys: np.ndarray, spread: np.ndarray, owners: np.ndarray, starts: np.ndarray, anywhere: bool,
-               buckets: int, anchored: bool) -> Iterator[pa.RecordBatch]:
-    """Rows of one block of entries, whose equal ones lie side by side."""
+def block_rows(keys: np.ndarray, owners: np.ndarray, starts: np.ndarray, anywhere: bool, buckets: int,
+               anchors: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+    """Rows of one block of entries, whose equal ones lie side by side, in the order of their anchors if they have any."""
     shared, onward = _settle(starts, owners, anywhere)
     rows = [(SHARED, shared)]
-    if anchored:
+    spread = keys >> HALF
+    if anchors is not None:
         # An anchor with many different segments in this block needs no more than two of them to tell others.
         index = np.flatnonzero(onward)
-        many = _variants(keys[index]) > 2
+        many = _variants(anchors[index], keys[index]) > 2
         rows.append((OPEN, index[many]))
-        onward = np.append(index[~many], _two_variants(index[many], keys, spread))
+        onward = np.append(index[~many], _two_variants(index[many], anchors, keys))
+        spread, anchors = anchors & LOW, (anchors[onward] >> HALF).astype(np.uint32)
     own = int(keys[0] % np.uint64(buckets)) if len(keys) else 0  # settled entries can go anywhere
     for kind, chosen in rows:
         if len(keys[chosen]):
             yield _row(own, kind, keys[chosen], owners[chosen])
-    bucket = ((spread[onward] >> HALF) * np.uint64(buckets) >> HALF).astype(np.int64)
+    bucket = (spread[onward] * np.uint64(buckets) >> HALF).astype(np.int64)
     order = np.lexsort((owners[onward], bucket))  # runs of one owner compress to almost nothing
     bucket, keys, owners = bucket[order], keys[onward][order], owners[onward][order]
+    anchors = None if anchors is None else anchors[order]
     edges = np.flatnonzero(np.diff(bucket, prepend=-1))
     for a, b in zip(edges, [*edges[1:], len(bucket)]):
-        yield _row(int(bucket[a]), PASSED_ON, keys[a:b], owners[a:b])
+        yield _row(int(bucket[a]), PASSED_ON, keys[a:b], owners[a:b], None if anchors is None else anchors[a:b])
 
 
-def _row(bucket: int, kind: int, keys: np.ndarray, owners: np.ndarray) -> pa.RecordBatch:
+def _row(bucket: int, kind: int, keys: np.ndarray, owners: np.ndarray, anchors: np.ndarray | None = None) -> pa.RecordBatch:
+    columns = [b"" if column is None else column.tobytes() for column in (keys, owners, anchors)]
     return pa.RecordBatch.from_arrays(
-        [pa.array([bucket], pa.int32()), pa.array([kind], pa.int32()), pa.array([keys.tobytes()], pa.binary()),
-         pa.array([owners.tobytes()], pa.binary())], ["bucket", "kind", "keys", "owners"])
+        [pa.array([bucket], pa.int32()), pa.array([kind], pa.int32()), *(pa.array([column], pa.binary()) for column in columns)],
+        ["bucket", "kind", "keys", "owners", "anchors"])
 
 
-def sorted_block(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Order that brings equal keys together, and where each group starts."""
-    order = np.lexsort((owners, keys))
+def sorted_block(keys: np.ndarray, anchors: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Order that brings equal keys, and the keys of one anchor, together, and where each group of equal keys starts."""
+    order = np.argsort(keys, kind="stable") if anchors is None else np.lexsort((keys, anchors))
     return order, np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
 
 
-def _entries(table: pa.Table, kind: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys and owners of all rows of one kind."""
+def _entries(table: pa.Table, kind: int, columns=(("keys", np.uint64), ("owners", np.int64))) -> tuple[np.ndarray, ...]:
+    """Keys and owners, or other columns, of all rows of one kind."""
     kinds = table.column("kind").to_numpy()
     return tuple(np.frombuffer(b"".join(v.as_py() for v, k in zip(table.column(name), kinds) if k == kind), dtype)
-                 for name, dtype in (("keys", np.uint64), ("owners", np.int64)))
+                 for name, dtype in columns)
 
 
 def meet(rows: DataFrame, anywhere: bool, anchored: bool, buckets: int) -> DataFrame:
@@ -157,7 +153,8 @@ def meet(rows: DataFrame, anywhere: bool, anchored: bool, buckets: int) -> DataF
     """
     def settle(table: pa.Table) -> pa.Table:
         keys, owners = _entries(table, PASSED_ON)
-        order, starts = sorted_block(keys, owners)
+        anchors = _entries(table, PASSED_ON, [("anchors", np.uint32)])[0] if anchored else None
+        order, starts = sorted_block(keys, anchors)
         keys, owners = keys[order], owners[order]
         shared, _ = _settle(starts, owners, anywhere)
         parts = [(SHARED, *_entries(table, SHARED)), (SHARED, keys[shared], owners[shared]), (OPEN, *_entries(table, OPEN))]
@@ -165,7 +162,7 @@ def meet(rows: DataFrame, anywhere: bool, anchored: bool, buckets: int) -> DataF
             # One of the equal segments stands for all of them.
             stands = ~shared
             stands[starts] = True
-            opened = stands & (_variants(keys) > 1)
+            opened = stands & (_variants(anchors[order], keys) > 1)
             parts.append((OPEN, keys[opened], owners[opened]))
         found = []
         for kind, keys, owners in parts:
@@ -200,14 +197,14 @@ def shared_segments(texts: DataFrame, values: Values, window: int, gram: int, an
         block, size = [], 0
 
         def flush() -> Iterator[pa.RecordBatch]:
-            keys, spread, owners = (np.concatenate(column) for column in zip(*block))
-            order, starts = sorted_block(keys, owners)
-            return block_rows(keys[order], spread[order], owners[order], starts, anywhere, buckets, True)
+            keys, anchors, owners = (np.concatenate(column) for column in zip(*block))
+            order, starts = sorted_block(keys, anchors)
+            return block_rows(keys[order], owners[order], starts, anywhere, buckets, anchors[order])
 
         for batch in batches:
             for owner, text in zip(batch.column("id").to_pylist(), batch.column("text")):
                 for found, _, _ in segments(values(text.as_py().encode("utf-8", "replace")), window, gram):
-                    block.append((found.key, found.spread, np.full(len(found.key), owner)))
+                    block.append((found.key, found.anchor, np.full(len(found.key), owner)))
                     size += len(found.key)
                 if size >= BLOCK:
                     yield from flush()

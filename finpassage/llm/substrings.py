@@ -62,8 +62,7 @@ def _array_rows(pieces: list[tuple[int, bytes, np.ndarray]], length: int, bucket
     array, common = suffix_array(text, length)
     group = np.cumsum(~common)[inside[array]]
     array = array[inside[array]]
-    return repeats.block_rows(keys[array], keys[array], owners[array], np.flatnonzero(np.diff(group, prepend=-1)), False,
-                              buckets, False)
+    return repeats.block_rows(keys[array], owners[array], np.flatnonzero(np.diff(group, prepend=-1)), False, buckets)
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50,

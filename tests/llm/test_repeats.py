@@ -5,9 +5,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from finpassage.llm import passages, repeats, substrings
+from finpassage.llm.hashing import BYTE_VALUES
 
 
 def plain_substrings(rows, length):
@@ -99,6 +101,24 @@ def test_passages_equal_the_plain_rule(spark, seed):
     assert sorted(map(tuple, got), key=str) == plain_passages(rows, 35)
 
 
+@pytest.mark.parametrize("phrase", ["in the United States of America", "on the other hand, it should be noted that"])
+def test_texts_around_one_common_phrase_stay_whole(phrase):
+    """Many different segments of one anchor have different keys, all of whose bits count."""
+    rng = np.random.default_rng(5)
+    letters = rng.integers(97, 123, (300_000, 60), dtype=np.uint8)
+    values = BYTE_VALUES
+    keys = []
+    for side in np.array_split(letters, 30):
+        # Each row: 30 letters, the phrase, 30 letters; its segments are hashed in one go.
+        middle = np.broadcast_to(np.frombuffer(phrase.encode(), np.uint8), (len(side), len(phrase)))
+        text = np.hstack((side[:, :30], middle, side[:, 30:])).ravel()
+        found = [segment.key for segment, _, _ in repeats.segments(values[text], 50, substrings.GRAM)]
+        keys.append(np.concatenate(found))
+    keys = np.concatenate(keys)
+    assert len(np.unique(keys)) == len(keys)
+    assert len(np.unique(keys & np.uint64(0xFFFFFFFF))) < len(keys)  # 32 bits wouldn't do
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert substrings.remove_repeats(docs).count() == 0
