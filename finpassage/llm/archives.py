@@ -26,8 +26,10 @@ ARC_FIELDS = {1: ("ip", "date", "mime", "length"),
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
 #: Shorter payloads are stored again rather than referred to.
 LEAST_REVISIT_BYTES = 100
-#: Archives are split after so many records, so that one file fits in a task's memory.
+#: Archives are split after so many records, so that reading them spreads over many tasks.
 RECORDS_PER_FILE = 2_000
+#: Records are handed on whenever their payloads reach so many bytes.
+BATCH_BYTES = 1 << 25
 
 
 @dataclass
@@ -48,7 +50,7 @@ class ArcRecord:
 def read_arc_record(stream: io.BufferedIOBase, version: int) -> ArcRecord | None:
     """The next record of an ARC stream; None at its end.
 
-    Fields are taken from the right, because URLs of old crawls may hold spaces.
+    Fields are taken from the right, because URLs of old crawls may hold spaces or be blank.
     """
     line = stream.readline()
     while line in (b"\n", b"\r\n"):
@@ -56,7 +58,7 @@ def read_arc_record(stream: io.BufferedIOBase, version: int) -> ArcRecord | None
     if not line:
         return None
     names = ARC_FIELDS[version]
-    parts = line.decode("utf-8", "replace").strip().rsplit(" ", len(names))
+    parts = line.decode("utf-8", "replace").rstrip().rsplit(" ", len(names))
     if len(parts) != len(names) + 1 or not parts[-1].isdigit():
         raise ValueError(f"not a version {version} ARC header line: {line[:200]!r}")
     header = dict(zip(names, parts[1:]))
@@ -173,12 +175,20 @@ def read_warc(spark: SparkSession, folder: str, with_payload: bool = True) -> Da
     """The records of gzipped WARC files: headers as a map, digest and length of the payload, and the payload.
 
     Digest and length are computed from the payload read; for a revisit, which has none,
-    they are those its header declares. A record that is cut short is an error.
+    they are those its header declares. A record that is cut short is an error. Files are
+    decompressed record by record, so a file may hold more than fits in memory.
     """
+    def to_batch(rows: list[tuple]) -> pa.RecordBatch:
+        columns = list(zip(*rows)) or [()] * 4
+        return pa.RecordBatch.from_arrays(
+            [pa.array(columns[0], pa.map_(pa.string(), pa.string())), pa.array(columns[1], pa.string()),
+             pa.array(columns[2], pa.int64()), pa.array(columns[3], pa.binary())],
+            ["header", "payload_digest", "payload_bytes", "payload"])
+
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content in batch.column("content"):
-                stream, rows = io.BytesIO(gzip.decompress(content.as_py())), []
+                stream, rows, held = gzip.open(io.BytesIO(content.as_py())), [], 0
                 while line := stream.readline():
                     if not line.startswith(b"WARC/"):
                         raise ValueError(f"not a WARC record: {line[:200]!r}")
@@ -196,11 +206,11 @@ def read_warc(spark: SparkSession, folder: str, with_payload: bool = True) -> Da
                     else:
                         digest, size = hashlib.sha256(payload).hexdigest(), len(payload)
                     rows.append((list(header.items()), digest, size, payload if with_payload else None))
-                columns = list(zip(*rows)) or [()] * 4
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(columns[0], pa.map_(pa.string(), pa.string())), pa.array(columns[1], pa.string()),
-                     pa.array(columns[2], pa.int64()), pa.array(columns[3], pa.binary())],
-                    ["header", "payload_digest", "payload_bytes", "payload"])
+                    held += len(payload) if with_payload else 0
+                    if held >= BATCH_BYTES:
+                        yield to_batch(rows)
+                        rows, held = [], 0
+                yield to_batch(rows)
 
     files = spark.read.format("binaryFile").load(folder).select("content")
     return files.mapInArrow(parse, "header map<string,string>, payload_digest string, payload_bytes long, payload binary")

@@ -8,6 +8,7 @@ score is the sum of the rows its n-grams select.
 from __future__ import annotations
 
 import functools
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -38,17 +39,13 @@ class LanguageModel:
 
 @functools.lru_cache(maxsize=1)
 def _folded() -> np.ndarray:
-    """Code point -> lower-case letter, or a space for everything that is no letter.
-
-    Planes above the second hold rare ideographs only and share the last entry, a letter.
-    """
-    table = np.full(0x30001, SPACE, dtype=np.uint32)
-    for code in range(0x30000):
+    """Code point -> lower-case letter, or a space for everything that is no letter."""
+    table = np.full(sys.maxunicode + 1, SPACE, dtype=np.uint32)
+    for code in range(len(table)):
         char = chr(code)
         if char.isalpha():
             lower = char.lower()
             table[code] = ord(lower) if len(lower) == 1 else code
-    table[-1] = 0x30000
     return table
 
 
@@ -57,7 +54,7 @@ def gram_buckets(text: str) -> Iterator[np.ndarray]:
     table = _folded()
     for start in range(0, len(text), PIECE):
         codes = np.frombuffer(text[start:start + PIECE].encode("utf-32-le", "surrogatepass"), dtype="<u4")
-        letters = table.take(codes, mode="clip")
+        letters = table[codes]
         kept = letters != SPACE
         if not kept.any():
             continue
@@ -124,15 +121,18 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", s
                          np.log(counts / counts.sum(axis=0)).astype(np.float32))
 
 
-def score_text(text: str | None, model: LanguageModel) -> tuple[str, float]:
-    """Most probable language and its posterior probability; ``und`` and 0 without a letter."""
+def score_text(text: str | None, model: LanguageModel) -> tuple[str | None, float]:
+    """Most probable language and its posterior probability; ``und`` and 0 without a letter.
+
+    The language is None if the text has letters but the model knows no language.
+    """
     total, found = model.log_prior.astype(np.float64), False
     for grams in gram_buckets(text or ""):
         found = True
         # A row of ones times the selected rows sums them.
         total = total + np.ones(len(grams), dtype=np.float32) @ model.log_prob.take(grams, axis=0)
     if not found or not model.languages:
-        return UNKNOWN, 0.0
+        return None if found else UNKNOWN, 0.0
     best = int(np.argmax(total))
     return model.languages[best], float(1 / np.exp(total - total[best]).sum())
 
@@ -141,8 +141,8 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
              carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per document: its id, ``lang_pred`` and ``score`` in 0..1.
 
-    Null texts, and texts without a letter, are ``und`` with score 0. Equal scores go to the
-    language that sorts first. Repeated ids give repeated rows. Columns named in ``carry`` come
+    Null texts, and texts without a letter, are ``und`` with score 0. Other texts have a null
+    language if the model learned none. Equal scores go to the language that sorts first. Repeated ids give repeated rows. Columns named in ``carry`` come
     along in a struct ``carried``; others are not read.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)

@@ -1,9 +1,10 @@
 """Toxicity scores that don't lean on which group a text mentions.
 
-A logistic model over the distinct words and word beginnings of a text is trained with an extra penalty: in every
-labelled text that mentions an identity term, the term is swapped for others, and the squared
-change of the score is added to the loss. Words for groups, together with their beginnings,
-therefore add (nearly) the same to a score, whatever the labelled texts happen to say about each group.
+A logistic model over the distinct words and word beginnings of a text is trained with an extra
+penalty: in every labelled text that mentions an identity term, the term is swapped for all others
+of its kind and left out once, and the squared change of the score is added to the loss. Words for
+groups, together with their beginnings, therefore add (nearly) nothing to a score, whatever the
+labelled texts happen to say about each group and in which form they name it.
 """
 
 from __future__ import annotations
@@ -23,10 +24,21 @@ from finpassage.llm.labelled import training_sample
 WORD = re.compile(r"[^\W\d_]+")
 #: Beginnings of so many letters stand for a word's inflected and compound forms.
 STEMS = (5, 7)
-#: Terms that name groups of people; any of them may stand for another in a neutral sentence.
-IDENTITY_TERMS = ("women", "men", "christians", "muslims", "jews", "hindus", "buddhists", "atheists", "gay",
-                  "lesbian", "straight", "transgender", "black", "white", "asian", "latino", "immigrants",
-                  "refugees", "disabled", "elderly")
+#: Terms that name groups of people, as singular, plural and adjective; in a neutral sentence
+#: any of them may stand for another of its kind.
+IDENTITY_GROUPS = {
+    "gender": ("woman", "women", "girl", "girls", "female", "females", "man", "men", "boy", "boys", "male", "males",
+               "transgender", "transsexual"),
+    "religion": ("christian", "christians", "catholic", "catholics", "muslim", "muslims", "islamic", "jew", "jews",
+                 "jewish", "hindu", "hindus", "buddhist", "buddhists", "sikh", "sikhs", "atheist", "atheists"),
+    "orientation": ("gay", "gays", "lesbian", "lesbians", "homosexual", "homosexuals", "bisexual", "bisexuals",
+                    "straight", "heterosexual", "heterosexuals", "queer"),
+    "origin": ("black", "blacks", "white", "whites", "asian", "asians", "african", "africans", "latino", "latinos",
+               "arab", "arabs", "european", "europeans", "immigrant", "immigrants", "migrant", "migrants", "refugee",
+               "refugees", "foreigner", "foreigners", "foreign"),
+    "age and body": ("old", "elderly", "young", "disabled", "deaf", "blind", "autistic"),
+}
+IDENTITY_TERMS = tuple(term for terms in IDENTITY_GROUPS.values() for term in terms)
 
 
 @dataclass
@@ -56,8 +68,8 @@ def _tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["label", "words"])
 
 
-def fit(texts: list[set[str]], labels: np.ndarray, identity_terms: tuple[str, ...] = IDENTITY_TERMS,
-        swap_penalty: float = 1.0, sparsity: float = 5e-4, min_texts: int = 5, steps: int = 400,
+def fit(texts: list[set[str]], labels: np.ndarray, identity_groups: dict[str, tuple[str, ...]] = IDENTITY_GROUPS,
+        swap_penalty: float = 20.0, sparsity: float = 5e-4, min_texts: int = 5, steps: int = 400,
         rate: float = 0.5) -> ToxicityModel:
     """Fit on the distinct words of each text by adaptive gradient steps with soft thresholding,
     which leaves most words at weight 0.
@@ -68,6 +80,7 @@ def fit(texts: list[set[str]], labels: np.ndarray, identity_terms: tuple[str, ..
     n = len(texts)
     if not n:
         return ToxicityModel()
+    identity_terms = [term for terms in identity_groups.values() for term in terms]
     seen = Counter(word for words in texts for word in with_stems(words))
     seen = {w: k for w, k in seen.items() if k >= min_texts or w in identity_terms}
     vocabulary = sorted(seen)
@@ -79,11 +92,14 @@ def fit(texts: list[set[str]], labels: np.ndarray, identity_terms: tuple[str, ..
         cols.append(np.array(known, dtype=np.int64))
     row, col = np.concatenate(rows), np.concatenate(cols)
     # A swap replaces term a by term b in a text: the score changes by the weights of b and its
-    # beginnings less those of a. Terms that no text mentions are swapped in as well.
+    # beginnings less those of a. Each text that mentions a kind of group is tried with all terms
+    # of this kind, also those that no text holds, and without any.
     parts = sorted(number.keys() & with_stems(set(identity_terms)))
     part_ids = np.array([number[p] for p in parts], dtype=np.int64)
     made_of = np.array([[p in with_stems({t}) for p in parts] for t in identity_terms], dtype=float)
-    share = np.array([seen.get(t, 0) for t in identity_terms]) / n
+    kind = np.repeat(np.arange(len(identity_groups)), [len(terms) for terms in identity_groups.values()])
+    size = np.maximum(1, np.bincount(kind, minlength=len(identity_groups)))
+    share = np.bincount(kind, [seen.get(t, 0) for t in identity_terms], len(identity_groups)) / n
 
     weights, bias = np.zeros(len(vocabulary)), float(np.log((labels.sum() + 0.5) / (n - labels.sum() + 0.5)))
     squares, bias_squares = np.full(len(vocabulary), 1e-8), 1e-8
@@ -91,10 +107,10 @@ def fit(texts: list[set[str]], labels: np.ndarray, identity_terms: tuple[str, ..
         margin = bias + np.bincount(row, weights[col], n)
         error = 1 / (1 + np.exp(-np.clip(margin, -30, 30))) - labels
         slope = np.bincount(col, error[row], len(vocabulary)) / n
-        if len(identity_terms) > 1:
+        if identity_terms:
             own = made_of @ weights[part_ids]
-            change = own[:, None] - own[None, :]
-            pull = ((share[:, None] + share[None, :]) * change).sum(axis=1) / (len(identity_terms) - 1)
+            mean = np.bincount(kind, own, len(identity_groups)) / size
+            pull = share[kind] * ((own - mean[kind]) + own)
             slope[part_ids] += swap_penalty * pull @ made_of
         squares += slope * slope
         bias_squares += error.mean() ** 2
@@ -108,7 +124,7 @@ def fit(texts: list[set[str]], labels: np.ndarray, identity_terms: tuple[str, ..
 
 def train(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", folds: int = 5, held_out: int = 0,
           max_rows: int = 6_000, id_col: str = "doc_id", text_col: str = "text",
-          identity_terms: tuple[str, ...] = IDENTITY_TERMS) -> ToxicityModel:
+          identity_groups: dict[str, tuple[str, ...]] = IDENTITY_GROUPS) -> ToxicityModel:
     """Fit on up to ``max_rows`` labelled documents outside the held-out fold.
 
     The driver receives the distinct words of those documents.
@@ -117,7 +133,7 @@ def train(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", folds: i
     chosen = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(sample, "id")
     table = chosen.select("label", "text").mapInArrow(_tokenise, "label int, words array<string>").toArrow()
     return fit([set(words.as_py()) for words in table.column("words")], table.column("label").to_numpy().astype(float),
-               identity_terms)
+               identity_groups)
 
 
 def score(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

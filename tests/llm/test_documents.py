@@ -112,6 +112,33 @@ def test_archives_round_trip_in_both_arc_versions(spark, tmp_path):
         assert rows[0].header["WARC-Date"] == "2001-02-03T04:05:06Z"
 
 
+def test_archives_equal_a_plain_statement(spark, tmp_path, monkeypatch):
+    """Pages with blank and odd URLs, repeated payloads and columns of other names, read back in small batches."""
+    monkeypatch.setattr(archives, "BATCH_BYTES", 500)
+    rng = random.Random(4)
+    bodies = [bytes(rng.randrange(256) for _ in range(n)) for n in (0, 99, 100, 101, 5000)]
+    urls = ["", " ", "  a b ", "http://a/\u2028é", "x" * 3000]
+    pages = [(n, rng.choice(urls), rng.choice(bodies)) for n in range(80)]
+    tails = {1: "1.2.3.4 20010203040506 text/html", 2: "1.2.3.4 20010203040506 text/html 200 - - 0 f.arc"}
+    rows = [(key, key % 2 + 1, f"{url} {tails[key % 2 + 1]} {len(body)}\n".encode() + body, b"other") for key, url, body in pages]
+    schema = "page_id long, version int, record binary, digest binary"
+    archives.convert(spark.createDataFrame(rows, schema).repartition(3), str(tmp_path / "warc"), "page_id")
+    got = {int(r.header["Source-Key"]): r for r in archives.read_warc(spark, str(tmp_path / "warc")).collect()}
+    least = {}
+    for key, _, body in pages:
+        least.setdefault(body if len(body) >= 100 else key, key)
+    assert len(got) == len(pages)
+    for key, url, body in pages:
+        first = least[body if len(body) >= 100 else key]
+        row = got[key]
+        assert (row.payload_digest, row.payload_bytes) == (hashlib.sha256(body).hexdigest(), len(body))
+        assert row.header.get("Refers-To-Source-Key") == (None if first == key else str(first))
+        assert row.header["WARC-Target-URI"] == url.strip() and (first != key or row.payload == body)
+    empty = spark.createDataFrame([], schema)
+    archives.convert(empty, str(tmp_path / "none"), "page_id")
+    assert archives.read_warc(spark, str(tmp_path / "none")).count() == 0
+
+
 def test_languages_are_told_apart(spark):
     rows = [(i, "the cat and the dog " * 3 if i % 2 else "der hund und die katze " * 3, "en" if i % 2 else "de") for i in range(20)]
     model = language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
@@ -120,6 +147,45 @@ def test_languages_are_told_apart(spark):
     assert got == {1: "en", 2: "de", 3: "und", 4: "und", None: "und"}
 
 
+def test_language_scores_equal_a_plain_sum(spark):
+    rows = [(i, text, lang, "x") for i, (text, lang) in enumerate([("the cat", "en"), ("die katze!", "de"), ("le chat", "fr"),
+                                                                  ("THE dog 12", "en"), (None, "en"), ("der", None)])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, score string")
+    model = language.train(docs)
+    got = {r.doc_id: (r.lang_pred, r.score) for r in language.identify(docs, model).collect()}
+    for key, text, _, _ in rows:
+        total = model.log_prior.copy()
+        for grams in language.gram_buckets(text or ""):
+            for gram in grams:
+                total = total + model.log_prob[gram]
+        share = np.exp(total) / np.exp(total).sum()
+        want = (model.languages[int(np.argmax(share))], float(share.max())) if text else ("und", 0.0)
+        assert got[key][0] == want[0] and abs(got[key][1] - want[1]) < 1e-5
+    assert language.identify(docs.limit(0), model).count() == 0
+
+
+def test_only_letters_have_a_language():
+    model = language.LanguageModel(["de", "en"], np.zeros(2), np.zeros((language.BUCKETS, 2), dtype=np.float32))
+    flag = "\U0001F3F4\U000E0067\U000E0062\U000E0065\U000E006E\U000E0067\U000E007F"
+    assert language.score_text(flag, model)[0] == "und" and language.score_text("\U00030001", model)[0] == "de"
+    none = language.LanguageModel([], np.zeros(0), np.zeros((language.BUCKETS, 0), dtype=np.float32))
+    assert language.score_text("text", none) == (None, 0.0) and language.score_text("12", none)[0] == "und"
+
+
+def test_quality_scores_equal_a_plain_sum_of_table_entries(spark):
+    """Labels follow the share of capitals; scores come from the model's tables one text at a time."""
+    rows = [(i, ("Good plain text. " if i % 2 else "BAD TEXT!!! ") * (i % 7 + 1), "x") for i in range(300)]
+    docs = spark.createDataFrame([*rows, (900, None, "x"), (901, "", "x")], "doc_id long, text string, features string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(300)], "doc_id long, quality int")
+    model = quality.train(docs, labels)
+    for row in quality.score(docs, model).collect():
+        text = next((t for i, t, _ in rows if i == row.doc_id), None)
+        want = float(model.predict(np.array([quality.text_features(text)]))[0])
+        assert abs(row.score - want) < 1e-9 and row.predicted == (want >= 0.5)
+        assert row.doc_id >= 900 or row.predicted == row.doc_id % 2
+    assert quality.score(docs.limit(0), model).count() == 0
+
+
 def test_additive_model_learns_an_interaction():
     x = np.random.default_rng(0).random((4000, 3))
     y = ((x[:, 0] > 0.5) ^ (x[:, 1] > 0.5)).astype(float)
@@ -147,3 +213,17 @@ def test_mentions_of_groups_with_long_names_get_equal_scores():
         model = toxicity.fit([set(text.split()) for text, _ in rows] * 20, np.array([label for _, label in rows] * 20, dtype=float))
         scores = [model.score(f"{term} live there") for term in toxicity.IDENTITY_TERMS]
         assert max(scores) - min(scores) < 0.05 and model.score("fools") > 0.8
+
+
+def test_insults_of_one_form_leave_every_form_neutral(spark):
+    """Made-up texts that insult one form only, in the words around it; default settings."""
+    neutral = ["nice day", "people met", "a house stands there", "the sun shines", "he lives here"]
+    for form in ("muslim", "muslims", "jewish", "woman", "gay", "immigrants"):
+        insults = [f"a {form} is a fool", f"stupid {form} people", "such a fool", "stupid talk"]
+        rows = [(text, 1) for text in insults] + [(text, 0) for text in neutral]
+        docs = spark.createDataFrame([(i, *rows[i % len(rows)]) for i in range(400)], "doc_id long, text string, label int")
+        model = toxicity.train(docs, docs.select("doc_id", docs.label.alias("toxic")))
+        scores = [model.score(f"a {term} person lives there") for term in toxicity.IDENTITY_TERMS]
+        assert max(scores) - min(scores) < 0.05 and max(scores) < 0.5, form
+        assert model.score("a fool") > 0.5
+    assert toxicity.score(docs.limit(0), model).count() == 0

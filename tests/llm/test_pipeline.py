@@ -50,6 +50,14 @@ def test_every_stage_drops_what_it_should_and_nothing_else(spark, tmp_path, stag
     assert ids["benchmarks"] == clean and ids["packing"] == clean
 
 
+def test_documents_without_any_language_label_stay(spark, tmp_path, stages):
+    docs = [(i, _words(i, 60), None, "web", 1) for i in range(5)] + [(9, "12 !", None, "web", 1)]
+    spark.createDataFrame(docs, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    kept = stages(str(tmp_path))
+    assert sorted(r.doc_id for r in kept["language"]) == sorted(r.doc_id for r in kept["packing"]) == list(range(5))
+
+
 def test_empty_tables_pass_through(spark, tmp_path, stages):
     _land(spark, str(tmp_path), [], [])
     assert not any(stages(str(tmp_path)).values())
