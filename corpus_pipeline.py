@@ -15,15 +15,19 @@ from finpassage.llm import contamination, language, near_duplicates, packing, su
 from finpassage.session import scratch_path
 from finpassage.sources.tables import read_table
 
+LEAST_LANGUAGE_SCORE = 0.5
+
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language: null texts and texts without a letter.
+    """Drop documents without a recognisable language: null texts, texts without a letter, and
+    texts for which no language is likelier than all others together.
 
-    The model learns from the documents' own language labels. Rows that share an id are each
-    judged by their own text.
+    The model learns from the documents' own language labels; without any label, every text
+    with a letter stays. Rows that share an id are each judged by their own text.
     """
     found = language.identify(docs, language.train(docs), carry=tuple(docs.columns))
-    return found.where(F.col("lang_pred") != language.UNKNOWN).select("carried.*")
+    known = (F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
+    return found.where(F.col("lang_pred").isNull() | known).select("carried.*")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
