@@ -54,9 +54,10 @@ class Stretches:
         return mix((self.sums[size:size + n] - self.sums[:n]) * self.inverse[:n])
 
 
-def words(data: bytes, byte_values: np.ndarray = BYTE_VALUES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, start and end of each word of UTF-8 text; words are parted by white space of ASCII."""
+def words(data: bytes, byte_values: np.ndarray = BYTE_VALUES,
+          between: np.ndarray = BLANK) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, start and end of each word of UTF-8 text; words are parted by the bytes marked in ``between``."""
     codes = np.frombuffer(data, dtype=np.uint8)
-    edges = np.flatnonzero(np.diff(np.concatenate(([True], BLANK[codes], [True])).astype(np.int8)))
+    edges = np.flatnonzero(np.diff(np.concatenate(([True], between[codes], [True])).astype(np.int8)))
     starts, ends = edges[::2], edges[1::2]
     return Stretches(byte_values[codes]).hash(starts, ends), starts, ends
