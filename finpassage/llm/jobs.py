@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finpassage.functions.tokens import RegexTokenizer
-from finpassage.llm import (contamination, language, near_duplicates, packing, passages, quality, substrings, topk,
-                            toxicity)
+from finpassage.llm import (contamination, language, near_duplicates, packing, passages, quality, ranking, substrings,
+                            topk, toxicity)
 from finpassage.llm.labelled import in_fold
 from finpassage.sources.tables import read_table
 
@@ -68,3 +68,8 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies, by word pairs, that every document belongs to."""
     return near_duplicates.near_duplicates(read_table(spark, tables_dir, "documents"), size=2)
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 10 documents that match each benchmark item best."""
+    return ranking.rank(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
