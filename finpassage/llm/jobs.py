@@ -6,13 +6,16 @@ the result.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finpassage.functions.tokens import RegexTokenizer
 from finpassage.llm import (contamination, language, near_duplicates, packing, passages, quality, ranking, substrings,
-                            topk, toxicity)
+                            token_files, topk, toxicity)
 from finpassage.llm.labelled import in_fold
+from finpassage.session import scratch_path
 from finpassage.sources.tables import read_table
 
 
@@ -73,3 +76,15 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 10 documents that match each benchmark item best."""
     return ranking.rank(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def tokenized_documents(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Place, length and checksum of every document in token files that are written and read back.
+
+    Without a path, the tokenizer is ``byte_bpe_50k.json`` in the folder that the environment variable
+    TOKENIZER_DIR names. Id 2 ends each document.
+    """
+    folder = scratch_path(spark, "tokens")
+    token_files.write_tokens(read_table(spark, tables_dir, "documents"), folder,
+                             tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id=2)
+    return token_files.read_tokens(spark, folder, with_ids=False)
