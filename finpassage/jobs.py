@@ -22,7 +22,7 @@ from finpassage.operators import neighbors as nb
 from finpassage.operators import ordering as order
 from finpassage.operators import profile as prof
 from finpassage.operators import training as train
-from finpassage.operators.embed import embed
+from finpassage.operators.embed import TokenCountEmbedder, embed
 from finpassage.operators.filters import DEFAULT_KEYWORDS
 from finpassage.operators.filters import keyword_filter as keyword_filter_op
 from finpassage.operators.sentiment import ticker_sentiment_daily as daily_sentiment
@@ -42,6 +42,7 @@ HISTORY_FROM = "2024-03-01T00:00:00Z"
 HISTORY_MID = "2024-03-16T00:00:00Z"
 HISTORY_TO = "2024-04-01T00:00:00Z"
 BACKFILL_SLICES = 4
+ALL_TIMES = ("0001-01-01T00:00:00Z", "9999-12-31T00:00:00Z")
 PRIOR_DAYS = 10
 
 # Q&A settings: near-dedup threshold for the standalone jobs, top-k size, sample size.
@@ -271,6 +272,32 @@ def search_by_text(spark: SparkSession, d: str) -> DataFrame:
     return news_index.search_by_text(read_table(spark, d, "search_queries"), path)
 
 
+def live_news_search(spark: SparkSession, d: str) -> DataFrame:
+    """The five nearest passages of each probe query, from one table of news history and live feed.
+
+    The search index is built from the history and takes in what the live feed brings.
+    """
+    table, index = scratch_path(spark, "live-news"), scratch_path(spark, "live-news-search")
+    rejects, embedder = scratch_path(spark, "live-news-rejects"), TokenCountEmbedder(INDEX_WIDTH)
+    history = news_index.batch_index(_articles(spark, d), table, *ALL_TIMES, embedder=embedder, n_slices=1,
+                                     quarantine_path=f"{rejects}/history")
+    news_index.update_search_index(history, index)
+    live.start_stream_index(_frame_stream(spark, d), table, scratch_path(spark, "live-news-checkpoint"),
+                            quarantine_path=f"{rejects}/feed", embedder=embedder).awaitTermination()
+    news_index.compact_index(spark, table)
+    current = news_index.read_index(spark, table)
+    news_index.update_search_index(current, index)
+    return news_index.search_index(read_table(spark, d, "search_queries"), current, index, embedder)
+
+
+def retire_stale_passages(spark: SparkSession, d: str) -> DataFrame:
+    """The passages that current versions of articles hold, after the others were removed from an index of all news."""
+    table, articles = scratch_path(spark, "news-index"), _articles(spark, d)
+    news_index.batch_index(articles, table, *ALL_TIMES, n_slices=1)
+    left = news_index.retire_stale_passages(articles, table, report_path=scratch_path(spark, "retired-passages"))
+    return left.select("chunk_id", "article_id", "updated_at", "field_idx", "chunk_idx", "text")
+
+
 def vector_search(spark: SparkSession, d: str) -> DataFrame:
     """The five Q&A vectors most similar to each probe query vector."""
     return nb.vector_search(_vectors(spark, d), read_table(spark, d, "search_queries"), k=5)
