@@ -26,7 +26,7 @@ from finpassage.operators.embed import TokenCountEmbedder, embed
 from finpassage.operators.filters import DEFAULT_KEYWORDS
 from finpassage.operators.filters import keyword_filter as keyword_filter_op
 from finpassage.operators.sentiment import ticker_sentiment_daily as daily_sentiment
-from finpassage.plans import curation, news_index
+from finpassage.plans import curation, news_index, sft
 from finpassage.schemas import QA_RECORD_WITH_SPLIT
 from finpassage.session import scratch_path, spread
 from finpassage.sources import news as news_src
@@ -434,6 +434,16 @@ def curation_report(spark: SparkSession, d: str) -> DataFrame:
     return curation.curation_report(_curation(spark, d))
 
 
+def curation_terms(spark: SparkSession, d: str) -> DataFrame:
+    """The 200 leading words and word pairs of the raw, filtered and final sets."""
+    return curation.curation_terms(_curation(spark, d))
+
+
+def packed_training_sets(spark: SparkSession, d: str) -> DataFrame:
+    """The curated corpus as packed 1,024-token sequences for training and for validation."""
+    return sft.packed_training_sets(_curation(spark, d).curated, _qa(spark, d), scratch_path(spark, "packed-sets"))
+
+
 def sequence_packing(spark: SparkSession, d: str) -> DataFrame:
     """Token rows packed into 1,024-token training sequences."""
     return train.sequence_packing(read_table(spark, d, "qa_tokens"), 2, 1024, 1)

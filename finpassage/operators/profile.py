@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from finpassage.functions.tokens import DEFAULT_TOKENIZER
+from finpassage.session import cut_lineage
 
 PROFILE_FIELDS = ("input", "output", "total")
 
@@ -110,6 +111,60 @@ def term_frequencies(texts: DataFrame, n: int = 200, stop_words=(), text_col: st
     return top.withColumn("weight", F.col("count") / F.max("count").over(w)).select("term", "count", "weight")
 
 
+def term_list(text: Column) -> Column:
+    """The terms of a text in order, as ``term_frequencies`` counts them."""
+    words = F.regexp_extract_all(F.translate(text, ".,", ""), F.lit(TERM_PATTERN), 0)
+    terms = F.transform(words, lambda w: F.regexp_replace(F.lower(w), "'s$", ""))
+    return F.filter(terms, lambda t: ~t.rlike(r"^\p{Nd}+$") & (F.length(t) > 0))
+
+
+def _without_plurals(counts: DataFrame, terms: DataFrame, column: str) -> DataFrame:
+    """``column`` with each plural of a term that its stage also has in the singular replaced by that."""
+    plural = F.col("term").endswith("s") & ~F.col("term").endswith("ss")
+    singular = terms.where(plural).select("stage", F.col("term").alias(column), F.expr("left(term, length(term) - 1)").alias("_one"))
+    known = singular.join(terms.select("stage", F.col("term").alias("_one")), ["stage", "_one"])
+    return counts.join(known, ["stage", column], "left").withColumn(column, F.coalesce("_one", column)).drop("_one")
+
+
+def _leading(counts: DataFrame, kind: str, n: int) -> DataFrame:
+    """The n highest counts of every stage, ties by term."""
+    place = F.row_number().over(Window.partitionBy("stage").orderBy(F.desc("count"), "term"))
+    top = counts.withColumn("_place", place).where(F.col("_place") <= n)
+    share = F.col("count") / F.max("count").over(Window.partitionBy("stage"))
+    return top.select("stage", F.lit(kind).alias("kind"), "term", "count", share.alias("weight"))
+
+
+def leading_terms(texts: DataFrame, n: int = 200, least_association: float = 30.0) -> DataFrame:
+    """The ``n`` most frequent words and word pairs of every ``stage`` of a corpus.
+
+    Plurals count as the singular where the stage has both. A pair is two different words next
+    to each other, in order, that are associated: twice the log-likelihood ratio of how often
+    they meet, against chance, exceeds ``least_association``. Texts are cut into counts in every task
+    first, so all joins work on the vocabulary, not on the corpus.
+    """
+    lists = texts.select("stage", term_list(F.col("text")).alias("terms"))
+    single = lists.select("stage", F.explode("terms").alias("term")).groupBy("stage", "term").agg(F.count("*").alias("count"))
+    single = cut_lineage(single)
+    following = F.arrays_zip(F.col("terms").alias("first"), F.expr("slice(terms, 2, greatest(size(terms) - 1, 0))").alias("second"))
+    pairs = (lists.select("stage", F.inline(following)).toDF("stage", "first", "second").where("second is not null")
+             .groupBy("stage", "first", "second").agg(F.count("*").alias("count")))
+    words = cut_lineage(_without_plurals(single, single, "term").groupBy("stage", "term").agg(F.sum("count").alias("count")))
+    for side in ("first", "second"):
+        pairs = _without_plurals(pairs, single, side)
+    pairs = pairs.where("first <> second").groupBy("stage", "first", "second").agg(F.sum("count").alias("c12"))
+    for side, name in (("first", "c1"), ("second", "c2")):
+        pairs = pairs.join(words.select("stage", F.col("term").alias(side), F.col("count").alias(name)), ["stage", side])
+    # One row per stage.
+    pairs = pairs.join(F.broadcast(words.groupBy("stage").agg(F.sum("count").alias("n"))), "stage")
+    c12, c1, c2, total = (F.col(name).cast("double") for name in ("c12", "c1", "c2", "n"))
+    cells = [(c12, c1 * c2), (c1 - c12, c1 * (total - c2)), (c2 - c12, (total - c1) * c2),
+             (total - c1 - c2 + c12, (total - c1) * (total - c2))]
+    association = sum(F.when(seen > 0, 2 * seen * F.log(seen * total / chance)).otherwise(0.0) for seen, chance in cells)
+    linked = pairs.where(association > least_association).select(
+        "stage", F.concat_ws(" ", "first", "second").alias("term"), F.col("c12").alias("count"))
+    return _leading(words, "word", n).unionByName(_leading(linked, "pair", n))
+
+
 def perplexity(tokens: DataFrame, nll_col: str = "nll") -> DataFrame:
     """exp(sum of all per-token losses / number of tokens): a mean over tokens, one row.
 

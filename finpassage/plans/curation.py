@@ -6,6 +6,7 @@ top-k all reuse them; the dedup input is checkpointed for the same reason.
 
 from __future__ import annotations
 
+import functools
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,8 @@ from finpassage.functions.tokens import DEFAULT_TOKENIZER
 from finpassage.operators.filters import DEFAULT_KEYWORDS, keyword_filter
 from finpassage.operators.neighbors import approx_near_dedup, near_dedup
 from finpassage.operators.ordering import top_k_by_tokens, train_test_split
-from finpassage.operators.profile import PROFILE_FIELDS, token_budget_filter, token_counts, token_stats
+from finpassage.operators.profile import PROFILE_FIELDS, leading_terms, stack_text_columns, token_budget_filter, \
+    token_counts, token_stats
 from finpassage.session import cut_lineage
 from finpassage.sources.records import write_json_records
 
@@ -38,8 +40,8 @@ def curate_qa(records: DataFrame, vectors: DataFrame, keywords=DEFAULT_KEYWORDS,
               tokenizer=DEFAULT_TOKENIZER, approximate_dedup: bool = False) -> CurationResult:
     """Run the curation steps in order and keep every stage for the reports.
 
-    The exact near-duplicate search is quadratic in the rows that pass the token cap;
-    ``approximate_dedup`` switches to the cell-based search for large corpora, whose
+    The exact near-duplicate search skips all cells that the threshold rules out, which are few
+    at low thresholds; ``approximate_dedup`` switches to the cell-based search for large corpora, whose
     neighbour recall is logged.
     """
     base = records.select("row_id", "instruction", "input", "output")
@@ -84,6 +86,14 @@ def curation_report(result: CurationResult) -> DataFrame:
         "stage", "field", "rows", "mean", "min", "max", "p25", "p50", "p75")
 
 
+def curation_terms(result: CurationResult, n: int = 200) -> DataFrame:
+    """Leading words and word pairs of the questions and answers: raw, filtered and final."""
+    final = result.counted.join(result.curated.select("row_id"), "row_id", "left_semi")
+    stages = [stack_text_columns(records).withColumn("stage", F.lit(stage))
+              for stage, records in (("raw", result.counted), ("filtered", result.filtered), ("final", final))]
+    return leading_terms(functools.reduce(DataFrame.unionByName, stages), n)
+
+
 def write_splits(curated: DataFrame, out_dir: str) -> None:
     """Write the train and test sets as record files under ``out_dir``/train and /test."""
     for split in ("train", "test"):
