@@ -14,12 +14,13 @@ on one or two entries of each group, so a passage found in a third of all docume
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finpassage.llm.hashing import Stretches, mix
@@ -188,6 +189,16 @@ def meet(rows: DataFrame, anywhere: bool, anchored: bool, buckets: int) -> DataF
             .groupBy("bucket").applyInArrow(gather, "id long, shared binary, open binary"))
 
 
+def drop_unused_shuffles(spark: SparkSession) -> None:
+    """Free the disk of exchanges that no table needs any more.
+
+    Spark deletes shuffle files once the driver's garbage collector finds their plan unused, which can
+    take half an hour on a quiet driver. After a checkpoint the exchanges before it are such.
+    """
+    gc.collect()  # first Python's own references to plans
+    spark.sparkContext._jvm.System.gc()
+
+
 Values = Callable[[bytes], np.ndarray]
 
 

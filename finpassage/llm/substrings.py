@@ -82,6 +82,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     named = texts.select("id", "text").where(F.col("id").isNotNull() & (F.octet_length("text") >= length))
     buckets = repeats.bucket_count(named, BYTES_PER_ANCHOR)
     first = cut_lineage(repeats.shared_segments(named, _byte_values, length, GRAM, False, buckets))
+    repeats.drop_unused_shuffles(docs.sparkSession)
 
     packed = _pack(texts)
 
