@@ -15,6 +15,7 @@ on one or two entries of each group, so a passage found in a third of all docume
 from __future__ import annotations
 
 import gc
+import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -196,7 +197,9 @@ def drop_unused_shuffles(spark: SparkSession) -> None:
     take half an hour on a quiet driver. After a checkpoint the exchanges before it are such.
     """
     gc.collect()  # first Python's own references to plans
-    spark.sparkContext._jvm.System.gc()
+    for _ in range(2):  # what the first collection releases still holds some exchanges
+        spark.sparkContext._jvm.System.gc()
+        time.sleep(1)
 
 
 Values = Callable[[bytes], np.ndarray]
