@@ -17,6 +17,7 @@ from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,8 +25,8 @@ from finpassage.llm import range_coder
 
 #: Ids in one block, and blocks coded side by side.
 BLOCK_IDS, SIDE_BY_SIDE = 1 << 11, 1 << 12
-#: Bytes of text for one file.
-FILE_BYTES = 1 << 26
+#: Characters of text encoded at once, apart from longer texts, and bytes of text for one file.
+GROUP_CHARS, FILE_BYTES = 1 << 20, 1 << 26
 #: A worker remembers the ids of so many different words.
 KNOWN_WORDS = 1 << 20
 HEAD = struct.Struct("<4sIII")
@@ -142,13 +143,17 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int, id_c
             return pa.RecordBatch.from_arrays([pa.array([packed], pa.binary())], ["packed"])
 
         for batch in batches:
-            ids, lengths = encoder(batch.column("text").to_pylist())
-            ids = np.insert(ids, np.cumsum(lengths), np.uint32(end_id))
-            waiting.append((batch.column("id").to_numpy(), lengths + 1, ids))
-            n += len(ids)
-            if n >= BLOCK_IDS * SIDE_BY_SIDE:
-                yield group()
-                waiting, n = [], 0
+            keys, texts = batch.column("id").to_numpy(), batch.column("text")
+            part = np.cumsum(pa.compute.utf8_length(texts).to_numpy(), dtype=np.int64) // GROUP_CHARS
+            edges = [*np.flatnonzero(np.diff(part, prepend=-1)).tolist(), len(texts)]
+            for a, b in zip(edges, edges[1:]):
+                ids, lengths = encoder(texts.slice(a, b - a).to_pylist())
+                ids = np.insert(ids, np.cumsum(lengths), np.uint32(end_id))
+                waiting.append((keys[a:b], lengths + 1, ids))
+                n += len(ids)
+                if n >= BLOCK_IDS * SIDE_BY_SIDE:
+                    yield group()
+                    waiting, n = [], 0
         if n:
             yield group()
 
