@@ -1,20 +1,22 @@
 """Order-sensitive jobs on a DataFrame, which has no row positions of its own.
 
-Global positions are computed without funnelling the corpus through one partition: rows
-are range-partitioned on the order, each range's total is collected (one small row per
-range), the running offsets are broadcast back, and a window inside each range adds the
-local running count. Small top-k and sample sizes use Spark's ordered limit instead.
+Global positions are computed without funnelling the corpus through one partition. The sort keys
+alone are first cut into ranges; each range's first key and total (one small row per range)
+then place every row in its range, and a window inside each range adds the local running
+count, so whole rows are shuffled once. Small top-k and sample sizes use Spark's ordered limit instead.
+
+An order is a list of columns, all ascending; a number is negated to sort it downwards.
 """
 
 from __future__ import annotations
 
 import math
 from decimal import Decimal
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-
-from finpassage.session import cut_lineage
+from pyspark.sql.types import StructType
 
 # Ordered limits up to this size run as a top-k; larger ones use global positions.
 MAX_ORDERED_LIMIT = 100_000
@@ -26,29 +28,45 @@ def _ranges(df: DataFrame, n_ranges: int | None) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
+def _sort_key(df: DataFrame, order: list[Column]) -> Column:
+    """The order as one struct; times as microseconds, which no time zone can shift on the way."""
+    types = [kind for _, kind in df.select(*order).dtypes]
+    return F.struct(*[(F.unix_micros(c) if kind == "timestamp" else c).alias(f"k{i}")
+                      for i, (c, kind) in enumerate(zip(order, types))])
+
+
+def _literal(key, schema: StructType) -> Column:
+    return F.struct(*[F.lit(value).cast(field.dataType).alias(field.name) for value, field in zip(key, schema.fields)])
+
+
+def _count_up_to(bounds: Column, n: int, key: Column) -> Column:
+    """How many of the ``n`` ascending ``bounds`` are at most ``key``, by halving steps."""
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(n.bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda found, step: F.when(F.get(bounds, found + step - 1) <= key, found + step)
+                       .otherwise(found))
+
+
 def ordered_offsets(df: DataFrame, order: list[Column], weight: Column | None = None,
                     n_ranges: int | None = None, out_col: str = "_start") -> DataFrame:
     """Adds ``out_col``: the sum of ``weight`` (default 1) over all rows before each row.
 
-    The order must be total (unique keys). The range assignment is checkpointed so that a
-    retried task sees the same ranges.
+    The order must be total (unique keys). ``df`` is read twice, the first time for its keys and
+    weights only, so it must give the same rows both times.
     """
-    spark = df.sparkSession
-    w = (weight if weight is not None else F.lit(1)).cast("bigint")
-    ranged = df.withColumn("_w", w).repartitionByRange(_ranges(df, n_ranges), *order)
-    ranged = cut_lineage(ranged.withColumn("_range", F.spark_partition_id()))
-    totals = sorted((r["_range"], r["_s"]) for r in ranged.groupBy("_range").agg(F.sum("_w").alias("_s")).collect())
-    offsets, running = [], 0
-    for rng, total in totals:
-        offsets.append((rng, running))
-        running += total or 0
-    # One row per range: its size is the number of ranges, not of rows.
-    offsets_df = spark.createDataFrame(offsets or [(0, 0)], "_range INT, _off BIGINT")
+    keyed = df.withColumns({"_key": _sort_key(df, order),
+                            "_w": (weight if weight is not None else F.lit(1)).cast("bigint")})
+    ranges = (keyed.select("_key", "_w").repartitionByRange(_ranges(df, n_ranges), "_key")
+              .withColumn("_range", F.spark_partition_id()).groupBy("_range")
+              .agg(F.min("_key").alias("first"), F.coalesce(F.sum("_w"), F.lit(0)).alias("total")).orderBy("_range").collect())
+    if not ranges:
+        return df.withColumn(out_col, F.lit(0).cast("bigint"))
+    bounds = F.array(*[_literal(r["first"], keyed.schema["_key"].dataType) for r in ranges])
+    before = F.array(*[F.lit(total).cast("bigint") for total in accumulate((r["total"] for r in ranges[:-1]), initial=0)])
     within = F.sum("_w").over(Window.partitionBy("_range").orderBy(*order)
                               .rowsBetween(Window.unboundedPreceding, -1))
-    return (ranged.join(F.broadcast(offsets_df), "_range")
-            .withColumn(out_col, F.col("_off") + F.coalesce(within, F.lit(0)))
-            .drop("_range", "_off", "_w"))
+    return (keyed.withColumn("_range", _count_up_to(bounds, len(ranges), F.col("_key")) - 1).drop("_key")
+            .withColumn(out_col, F.get(before, F.col("_range")) + F.coalesce(within, F.lit(0)))
+            .drop("_range", "_w"))
 
 
 def with_positions(df: DataFrame, order: list[Column], pos_col: str = "pos", n_ranges: int | None = None) -> DataFrame:
@@ -62,7 +80,7 @@ def seeded_key(seed: int, id_col: str = "row_id") -> Column:
 
 
 def seeded_order(seed: int, id_col: str = "row_id") -> list[Column]:
-    return [seeded_key(seed, id_col).asc(), F.col(id_col).asc()]
+    return [seeded_key(seed, id_col), F.col(id_col)]
 
 
 def _first_n(df: DataFrame, order: list[Column], n: int, pos_col: str) -> DataFrame:
@@ -75,7 +93,7 @@ def _first_n(df: DataFrame, order: list[Column], n: int, pos_col: str) -> DataFr
 
 def top_k_by_tokens(counted: DataFrame, k: int = 2500) -> DataFrame:
     """The k rows with most ``total_tokens``, the lower row_id first on ties, ranked 1..k."""
-    return _first_n(counted, [F.desc("total_tokens"), F.asc("row_id")], k, "rank")
+    return _first_n(counted, [-F.col("total_tokens"), F.col("row_id")], k, "rank")
 
 
 def head_samples(records: DataFrame, n: int | None = None) -> DataFrame:
@@ -132,12 +150,7 @@ def select_rows(records: DataFrame, index_list: DataFrame) -> DataFrame:
 def stack_positions(records: DataFrame, fields=("input", "output")) -> DataFrame:
     """All values of the first field in row_id order, then the next field's: (pos, row_id, field, text)."""
     n = records.count()
-    ranked = with_positions(records.select("row_id", *fields), [F.asc("row_id")], "_r")
-    parts = []
-    for i, f in enumerate(fields):
-        parts.append(ranked.select((F.col("_r") + i * n).cast("bigint").alias("pos"), "row_id",
-                                   F.lit(f).alias("field"), F.col(f).alias("text")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    ranked = with_positions(records.select("row_id", *fields), [F.col("row_id")], "_r")
+    texts = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("text")) for f in fields])
+    return (ranked.select("_r", "row_id", F.posexplode(texts).alias("_i", "_value"))
+            .select((F.col("_r") + F.col("_i") * F.lit(n).cast("bigint")).alias("pos"), "row_id", "_value.field", "_value.text"))

@@ -93,7 +93,7 @@ def news_history_scan(articles: DataFrame, from_ts, to_ts) -> DataFrame:
     (created_at, id) order. Equal keys take consecutive positions in scan order."""
     lo, hi = F.lit(from_ts).cast("timestamp"), F.lit(to_ts).cast("timestamp")
     in_range = articles.where((F.col("created_at") >= lo) & (F.col("created_at") < hi))
-    order = [F.asc("created_at"), F.asc("id"), F.asc("_tie")]
+    order = [F.col(c) for c in ("created_at", "id", "_tie")]
     placed = ordered_offsets(in_range.withColumn("_tie", F.monotonically_increasing_id()), order)
     return placed.select((F.col("_start") + 1).alias("position"), *[f.name for f in NEWS_ARTICLE.fields])
 

@@ -136,3 +136,41 @@ def test_history_and_live_feed_share_one_index(spark, small_tables):
             best = sorted(zip((-scores).tolist(), keys))[:5]
             want += [(q.query_id, n, key, -s, passages[key].article_id, passages[key].updated_at) for n, (s, key) in enumerate(best, 1)]
     assert sorted((r.query_id, r.rank, r.chunk_id, r.score, r.article_id, r.updated_at) for r in got) == sorted(want)
+
+
+class NumberedEmbedder:
+    """A stand-in model whose vectors tell which run made them; it can fail on texts of one letter."""
+
+    dim = 1
+
+    def __init__(self, run, fails=False):
+        self.run, self.fails = run, fails
+
+    def embed_column(self, text):
+        works = F.col(text).isNotNull() & ((F.char_length(text) > 1) | F.lit(not self.fails))
+        return F.struct(F.when(works, F.array(F.lit(self.run).cast("float"))).alias("vector"),
+                        F.when(~works, F.lit("failed")).alias("embed_error"))
+
+
+def test_backfills_embed_only_texts_without_a_vector_by_their_model(spark, history, tmp_path):
+    """Article 1 has the texts h1, A and BB; article 2, a day later, has h2, A and CC."""
+    articles, table = history([article(1, 1, "A", "BB", headline="h1"), article(2, 2, "A", "CC", headline="h2")]), str(tmp_path / "t")
+    first, all_days = ("2024-03-01", "2024-03-02"), ("2024-03-01", "2024-03-03")
+
+    def run(number, days, model, fails=False):
+        rows = news_index.batch_index(articles, table, *days, embedder=NumberedEmbedder(number, fails), model=model).collect()
+        assert len({r.text for r in rows}) == len(rows)
+        return {r.text: (r.article_id, r.vector and int(r.vector[0])) for r in rows}
+
+    assert run(1, first, "a", fails=True) == {"h1": (1, 1), "A": (1, None), "BB": (1, 1)}
+    everything = {"h1": (1, 1), "A": (2, 2), "BB": (1, 1), "h2": (2, 2), "CC": (2, 2)}
+    assert run(2, all_days, "a") == everything
+    written = vector_table.read_points(spark, table, ["updated_at"], with_write_order=True).agg(F.max("vt_write")).first()
+    assert run(3, all_days, "a") == everything
+    news_index.compact_index(spark, table)
+    assert run(4, all_days, "a") == everything
+    assert written == vector_table.read_points(spark, table, ["updated_at"], with_write_order=True).agg(F.max("vt_write")).first()
+    # A new model reaches a text of the range even where a later article outside it owns the passage.
+    assert run(5, first, "b") == everything | {"h1": (1, 5), "A": (2, 5), "BB": (1, 5)}
+    with pytest.raises(ValueError):
+        news_index.batch_index(articles, table, *first, embedder=NumberedEmbedder(6), run="x", model="b")
