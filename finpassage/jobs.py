@@ -33,6 +33,7 @@ from finpassage.sources import news as news_src
 from finpassage.sources import records as rec
 from finpassage.sources.tables import read_table, table_path
 from finpassage.streaming import index as live
+from finpassage.streaming import versions as ver
 
 # Time settings used by the news jobs: a reference time for look-back jobs and the month
 # of landed history.
@@ -496,6 +497,14 @@ def stream_index(spark: SparkSession, d: str) -> DataFrame:
     return news_index.read_index(spark, table)
 
 
+def article_versions(spark: SparkSession, d: str) -> DataFrame:
+    """Every version of every article from news history and live feed, with when it was current and first seen."""
+    table = scratch_path(spark, "article-versions")
+    ver.load_history_versions(_articles(spark, d), table)
+    ver.start_version_stream(_frame_stream(spark, d), table, scratch_path(spark, "versions-checkpoint")).awaitTermination()
+    return ver.read_versions(spark, table)
+
+
 def stream_inspect(spark: SparkSession, d: str) -> DataFrame:
     """Frame and article metrics of the parsed feed, summed over its micro-batches."""
     metrics = scratch_path(spark, "parsed-metrics")

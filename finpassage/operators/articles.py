@@ -24,16 +24,17 @@ class RejectedArticleError(ValueError):
     """Raised by strict parsing when a frame element fails validation."""
 
 
-def parse_frame_elements(frames: DataFrame) -> DataFrame:
+def parse_frame_elements(frames: DataFrame, *carried: str) -> DataFrame:
     """Every element of every frame, typed, with its frame kind and element kind.
 
     ``frame_kind`` is 'malformed' (not a JSON array), 'empty' ('[]') or 'array';
     ``is_control`` marks elements whose tag ``T`` is present and not 'n'. Malformed and
     empty frames keep one row with a null ``pos`` so that per-frame metrics can count them.
+    Columns of the frames named in ``carried`` are kept too.
     """
     arr = F.from_json(F.col("value"), "array<string>")
     exploded = spread(frames).select(
-        "frame_id", "value",
+        "frame_id", "value", *carried,
         F.when(arr.isNull(), F.lit(MALFORMED)).when(F.size(arr) == 0, F.lit("empty"))
          .otherwise(F.lit("array")).alias("frame_kind"),
         F.posexplode_outer(arr).alias("pos", "elem"),
@@ -53,7 +54,7 @@ def parse_frame_elements(frames: DataFrame) -> DataFrame:
                .when(bad, F.lit(BAD_TYPE)))
     return (exploded.withColumn("_raw", raw)
             .select(
-                "frame_id", "value", "frame_kind", F.col("pos").cast("int").alias("pos"),
+                "frame_id", "value", *carried, "frame_kind", F.col("pos").cast("int").alias("pos"),
                 (F.col("_raw.T").isNotNull() & (F.col("_raw.T") != "n")).alias("is_control"),
                 ident.alias("id"), F.col("_raw.headline").alias("headline"),
                 F.col("_raw.summary").alias("summary"), F.col("_raw.author").alias("author"),
