@@ -1,11 +1,13 @@
 """Caller-supplied models: embedding, generation and the usage log, with stand-in models."""
 
 import os
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from finpassage.operators.embed import ModelEmbedder, embed
+from finpassage.operators.embed import HashingEmbedder, ModelEmbedder, embed
 from finpassage.operators.scoring import append_usage_log, batch_generate, usage_records
 
 
@@ -88,3 +90,12 @@ def test_usage_log_appends_and_skips_in_debug(spark, tmp_out):
     assert r.variables == {"instruction": "s", "chat_history": "", "question": "q", "answer": ""}
     assert r.input_type == "inference" and r.max_new_tokens == 512
     assert spark.read.parquet(path).where(F.col("duration_ms") == 12.5).count() == 2
+
+
+def test_counting_the_words_of_a_full_batch_needs_little_memory():
+    hashes = pa.array([list(range(i, i + 300)) for i in range(4000)], pa.list_(pa.int64()))
+    tracemalloc.start()
+    found = HashingEmbedder()._counts.func(hashes)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == 4000 and peak < 20_000_000
