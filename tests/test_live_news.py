@@ -174,3 +174,11 @@ def test_backfills_embed_only_texts_without_a_vector_by_their_model(spark, histo
     assert run(5, first, "b") == everything | {"h1": (1, 5), "A": (2, 5), "BB": (1, 5)}
     with pytest.raises(ValueError):
         news_index.batch_index(articles, table, *first, embedder=NumberedEmbedder(6), run="x", model="b")
+
+
+def test_reading_some_columns_of_an_index_shuffles_no_others(spark, history, tmp_path):
+    table = str(tmp_path / "table")
+    whole = news_index.batch_index(history([article(1, 2, "a b", "<p>c d"), article(2, 3, "a b")]), table, "2000-01-01", "2100-01-01")
+    some = news_index.read_index(spark, table, ("chunk_id", "vector"))
+    assert sorted(some.collect()) == sorted(whole.select("chunk_id", "vector").collect())
+    assert "headline" not in some._jdf.queryExecution().sparkPlan().toString()
