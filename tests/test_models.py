@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from finpassage.operators.embed import HashingEmbedder, ModelEmbedder, embed
 from finpassage.operators.scoring import append_usage_log, batch_generate, usage_records
+from finpassage.sources import vector_table
 
 
 def _letter_model():
@@ -49,6 +50,31 @@ def test_model_embedder_rejects_wrong_width(spark):
     assert row.vector is None and "shape" in row.embed_error
 
 
+def test_writing_points_embeds_each_text_once(spark, tmp_path):
+    seen = tmp_path / "seen"
+    seen.mkdir()
+
+    def noting_model():
+        def encode(texts):
+            for text in texts:
+                with open(seen / text, "a") as file:
+                    file.write("x")
+            return np.ones((len(texts), 4), dtype=np.float32)
+
+        return encode
+
+    texts = spark.createDataFrame([(f"text {i}",) for i in range(20)], "text STRING").repartition(3)
+    vector_table.upsert_points(embed(texts, ModelEmbedder(noting_model, dim=4)), str(tmp_path / "table"), "run", 0, 4, "text",
+                               allow_null_vectors=True)
+    assert {file.name: file.read_text() for file in seen.iterdir()} == {f"text {i}": "x" for i in range(20)}
+
+
+def test_a_filter_on_vectors_counts_words_once(spark, capsys):
+    texts = spark.createDataFrame([("a b",)], "text STRING")
+    embed(texts, HashingEmbedder()).where("vector IS NOT NULL").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def _echo_loader():
     def generate(prompts, max_new_tokens):
         if any("boom" in p for p in prompts):
