@@ -24,31 +24,40 @@ from pyspark.sql import functions as F
 from finpassage.llm import range_coder
 
 #: Ids in one block, and blocks coded side by side.
-BLOCK_IDS, SIDE_BY_SIDE = 1 << 11, 1 << 12
+BLOCK_IDS, SIDE_BY_SIDE = 1 << 11, 1 << 11
 #: Characters of text encoded at once, apart from longer texts, and bytes of text for one file.
 GROUP_CHARS, FILE_BYTES = 1 << 20, 1 << 26
-#: A worker remembers the ids of so many different words.
-KNOWN_WORDS = 1 << 20
+#: A worker remembers the ids of so many different pieces of text.
+KNOWN_PIECES = 1 << 18
 HEAD = struct.Struct("<4sIII")
 MAGIC = b"TKN1"
 BLOCK = np.dtype([("ids", "<u4"), ("bits", "<u4"), ("bytes", "<u4"), ("crc", "<u4")])
-#: A word with the white space before it, or white space at the end.
-WORD = re.compile(r"[ \t\r\n]*[^ \t\r\n]+|[ \t\r\n]+")
+#: Letters of ASCII, Latin, Cyrillic and Chinese, and what else is printable in ASCII.
+LETTERS, SIGNS = r"A-Za-zÀ-ÖØ-öø-ʯЀ-ҁҊ-ԯ一-龥", r"!-/:-@\[-`{-~"
+#: The pieces into which byte-level tokenizers cut a text before they look for tokens. Where other characters
+#: touch one, the rest of the word stays whole.
+PIECE = re.compile(rf"'(?:[stmd]|re|ve|ll)| ?[{LETTERS}]++(?=[\x00-\x7F]|\Z)| ?[0-9]++(?=[\x00-\x7F{LETTERS}]|\Z)"
+                   rf"| ?[{SIGNS}]++(?=[ \t\r\n0-9{LETTERS}]|\Z)|[ \t\r\n]+(?=[ \t\r\n][!-~{LETTERS}])|[\t\r\n](?=[!-~{LETTERS}])"
+                   r"|[ \t\r\n]*[^ \t\r\n]+|[ \t\r\n]+")
+#: What only words that stay whole hold.
+UNCUT = re.compile(rf"[^!-~ \t\r\n{LETTERS}]")
+#: The characters by which byte-level tokenizers write bytes that aren't printable.
+SPELLED = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])}
 
 
 class _Numbers(dict):
-    """Numbers words in the order in which they are first asked for."""
+    """Numbers pieces of text in the order in which they are first asked for."""
 
-    def __missing__(self, word: str) -> int:
-        self[word] = number = len(self)
+    def __missing__(self, piece: str) -> int:
+        self[piece] = number = len(self)
         return number
 
 
 class TextEncoder:
     """Token ids of texts by a tokenizer file.
 
-    Byte-level tokenizers never join a word with the white space after it, so each different word
-    is encoded only once. Others get whole texts.
+    Byte-level tokenizers cut texts into pieces that share no token, so each different piece is
+    encoded only once. Others get whole texts.
     """
 
     def __init__(self, path: str):
@@ -56,26 +65,47 @@ class TextEncoder:
         from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.added = {token.content for token in added}
+        # Added tokens are found before the text between them is cut.
+        self.at_added = re.compile("(" + ("|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) or "(?!)") + ")")
         split = self.tokenizer.pre_tokenizer
-        self.by_word = (isinstance(split, pre_tokenizers.ByteLevel) and split.use_regex and not split.add_prefix_space
-                        and self.tokenizer.normalizer is None)
+        self.by_piece = (isinstance(split, pre_tokenizers.ByteLevel) and split.use_regex and not split.add_prefix_space
+                         and self.tokenizer.normalizer is None
+                         and not any(token.lstrip or token.rstrip or token.single_word for token in added))
         self._forget()
 
     def _forget(self) -> None:
         self.numbers = _Numbers()
         self.ids, self.ends = np.zeros(0, dtype=np.uint32), np.zeros(1, dtype=np.int64)
 
+    def _pieces(self, text: str) -> list[str]:
+        if not self.by_piece:
+            return [text]
+        parts = self.at_added.split(text)
+        if len(parts) == 1:
+            return PIECE.findall(text)
+        return [piece for i, part in enumerate(parts) for piece in ([part] if i % 2 else PIECE.findall(part))]
+
+    def _encode(self, pieces: list[str]) -> list[list[int]]:
+        whole = [not self.by_piece or piece in self.added or UNCUT.search(piece) is not None for piece in pieces]
+        cut = "\0".join(piece for piece, uncut in zip(pieces, whole) if not uncut)
+        spelled = iter(cut.encode().decode("latin-1").translate(SPELLED).split(chr(SPELLED[0])))
+        return [self.tokenizer.encode(piece, add_special_tokens=False).ids if uncut else [token.id for token in self.model.tokenize(next(spelled))]
+                for piece, uncut in zip(pieces, whole)]
+
     def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and the number of each text's."""
-        pieces = [WORD.findall(text) for text in texts] if self.by_word else [[text] for text in texts]
-        if len(self.numbers) > KNOWN_WORDS or not self.by_word:
+        pieces = [self._pieces(text) for text in texts]
+        if len(self.numbers) > KNOWN_PIECES or not self.by_piece:
             self._forget()
-        known, counts = len(self.numbers), np.array([len(words) for words in pieces], dtype=np.int64)
+        known, counts = len(self.numbers), np.array([len(some) for some in pieces], dtype=np.int64)
         number = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(pieces)), np.int64, counts.sum())
         new = list(islice(reversed(self.numbers), len(self.numbers) - known))[::-1]
         if new:
-            found = [encoding.ids for encoding in self.tokenizer.encode_batch(new, add_special_tokens=False)]
-            self.ids = np.concatenate([self.ids, *(np.array(ids, dtype=np.uint32) for ids in found)])
+            found = self._encode(new)
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32)])
             self.ends = np.append(self.ends, self.ends[-1] + np.cumsum([len(ids) for ids in found]))
         sizes = self.ends[number + 1] - self.ends[number]
         upto = np.append(0, np.cumsum(sizes))
@@ -96,9 +126,9 @@ def pack_group(keys: np.ndarray, lengths: np.ndarray, ids: np.ndarray) -> bytes:
     return b"".join([HEAD.pack(MAGIC, len(keys), len(documents), len(blocks)), documents, table.tobytes(), *coded])
 
 
-def unpack_groups(data: bytes, with_ids: bool = True) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray | None]]:
+def unpack_groups(data: bytes | memoryview, with_ids: bool = True) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray | None]]:
     """Keys, lengths and ids of each group of a file. Damaged data is an error."""
-    at = 0
+    at, data = 0, memoryview(data)
     while at < len(data):
         try:
             magic, documents, size, blocks = HEAD.unpack_from(data, at)
@@ -139,7 +169,9 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int, id_c
         encoder, waiting, n = TextEncoder(tokenizer), [], 0
 
         def group() -> pa.RecordBatch:
-            packed = pack_group(*(np.concatenate(column) for column in zip(*waiting)))
+            columns = [np.concatenate(column) for column in zip(*waiting)]
+            waiting.clear()
+            packed = pack_group(*columns)
             return pa.RecordBatch.from_arrays([pa.array([packed], pa.binary())], ["packed"])
 
         for batch in batches:
@@ -153,7 +185,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int, id_c
                 n += len(ids)
                 if n >= BLOCK_IDS * SIDE_BY_SIDE:
                     yield group()
-                    waiting, n = [], 0
+                    n = 0
         if n:
             yield group()
 
@@ -171,7 +203,7 @@ def read_tokens(spark: SparkSession, folder: str, with_ids: bool = True) -> Data
     def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, content in zip(batch.column("path").to_pylist(), batch.column("content")):
-                groups = [(int(keys[0]), int(lengths.sum())) for keys, lengths, _ in unpack_groups(content.as_py(), False)]
+                groups = [(int(keys[0]), int(lengths.sum())) for keys, lengths, _ in unpack_groups(memoryview(content.as_buffer()), False)]
                 yield pa.RecordBatch.from_pydict({"path": pa.array([path] * bool(groups), pa.string()),
                                                   "first": pa.array([key for key, _ in groups[:1]], pa.int64()),
                                                   "n": pa.array([sum(n for _, n in groups)] * bool(groups), pa.int64())})
@@ -180,9 +212,9 @@ def read_tokens(spark: SparkSession, folder: str, with_ids: bool = True) -> Data
         for batch in batches:
             for path, content in zip(batch.column("path").to_pylist(), batch.column("content")):
                 before = 0
-                for keys, lengths, ids in unpack_groups(content.as_py()):
+                for keys, lengths, ids in unpack_groups(memoryview(content.as_buffer())):
                     ends = np.cumsum(lengths)
-                    data = memoryview(ids.astype("<u4").tobytes())
+                    data = memoryview(ids.astype("<u4", copy=False)).cast("B")
                     crc = [zlib.crc32(data[4 * (end - n):4 * end]) for end, n in zip(ends.tolist(), lengths.tolist())]
                     shown = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(ids.view(np.int32))) \
                         if with_ids else pa.nulls(len(keys), pa.list_(pa.int32()))

@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -40,7 +41,7 @@ def made_up_texts():
 
 
 def test_texts_encode_as_the_tokenizer_does(tokenizers, monkeypatch):
-    monkeypatch.setattr(token_files, "KNOWN_WORDS", 50)
+    monkeypatch.setattr(token_files, "KNOWN_PIECES", 50)
     for path in tokenizers:
         plain, encoder, texts = Tokenizer.from_file(path), token_files.TextEncoder(path), made_up_texts()
         for at in range(0, len(texts), 100):
@@ -49,6 +50,28 @@ def test_texts_encode_as_the_tokenizer_does(tokenizers, monkeypatch):
             assert lengths.tolist() == list(map(len, want)) and ids.tolist() == sum(want, [])
 
 
+def test_letters_of_many_scripts_next_to_signs(tokenizers):
+    rng = random.Random(10)
+    parts = ["ó", "Ж", "龥", "龦", "×", "÷", "ʯ", "ʰ", "\u0301", "½", "'s", "'S", "a", "7", "-", " ", "\n", "\x00", "\u00a0", "<|endoftext|>", "<|"]
+    texts = ["".join(rng.choice(parts) for _ in range(9)) for _ in range(5000)]  # made up for the test
+    ids, lengths = token_files.TextEncoder(tokenizers[0])(texts)
+    want = [encoding.ids for encoding in Tokenizer.from_file(tokenizers[0]).encode_batch(texts, add_special_tokens=False)]
+    assert lengths.tolist() == list(map(len, want)) and ids.tolist() == sum(want, [])
+
+
+def test_a_full_group_needs_little_memory():
+    n = token_files.BLOCK_IDS * token_files.SIDE_BY_SIDE
+    ids = np.random.default_rng(2).integers(0, 50_000, n).astype(np.uint32)
+    tracemalloc.start()
+    try:
+        data = token_files.pack_group(np.array([1]), np.array([n]), ids)
+        assert np.array_equal(next(token_files.unpack_groups(data))[2], ids)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 80 << 20
+
+
 def test_documents_round_trip_in_order(spark, tmp_path, tokenizers, monkeypatch):
     monkeypatch.setattr(token_files, "BLOCK_IDS", 100)
     monkeypatch.setattr(token_files, "SIDE_BY_SIDE", 7)
